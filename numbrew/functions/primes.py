@@ -150,15 +150,12 @@ def is_prime_array(values: np.ndarray) -> np.ndarray:
 
 @F.pandas_udf(BooleanType())
 def _is_prime_udf(n: pd.Series) -> pd.Series:
-    # Arrow hands over nullable int64; keep exact integers (no float cast).
-    arr = n.astype("Int64")
-    mask = arr.isna().to_numpy()
-    flags = is_prime_array(arr.fillna(0).to_numpy(dtype=np.int64))
-    result = pd.Series(flags, dtype="boolean")
-    result[mask] = pd.NA
-    return result
+    # The input never holds nulls, so pandas keeps exact int64 (a column with
+    # nulls would arrive as float64 and lose precision above 2^53).
+    return pd.Series(is_prime_array(n.to_numpy(dtype=np.int64)))
 
 
 def is_prime(n: Column) -> Column:
-    """True exactly when n is prime (n >= 2 with no divisor but 1 and n)."""
-    return _is_prime_udf(n.cast("bigint"))
+    """True exactly when n is prime (n >= 2 with no divisor but 1 and n); null stays null."""
+    n = n.cast("bigint")
+    return F.when(n.isNotNull(), _is_prime_udf(F.coalesce(n, F.lit(0).cast("bigint"))))

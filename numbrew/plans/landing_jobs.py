@@ -200,3 +200,36 @@ def rewrite_pairs_in_k_files(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, "rewrite_pairs_in_k_files")
     write_in_k_files(spark, clean, out, k=6)
     return read_lines(spark, out)
+
+
+# ---- synthetic data ---------------------------------------------------------
+
+GEN_SEED = 7
+
+
+def validate_gen_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Each synthetic data request, marked valid or not."""
+    from numbrew.operators.generate import validate_gen_specs as validate
+
+    return validate(_landing(spark, root).gen_specs())
+
+
+def generate_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Generate every valid request and write it as 'key value' lines, one folder per spec."""
+    from numbrew.operators.generate import generate, pair_text
+
+    rows = generate(spark, _landing(spark, root).gen_specs(), run_seed=GEN_SEED)
+    out = _out(spark, "generate_pairs_job")
+    rows.select("spec_id", pair_text(rows).alias("line")).write.partitionBy("spec_id").text(out)
+    return rows.select("spec_id", "key", "value")
+
+
+def gen_size_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """One data set per size of each sweep, smaller sets prefixes of larger ones."""
+    from numbrew.operators.generate import generate, pair_text
+
+    specs = _landing(spark, root).gen_specs().where(F.col("sweep").isNotNull())
+    rows = generate(spark, specs, run_seed=GEN_SEED)
+    out = _out(spark, "gen_size_sweep")
+    rows.select("sweep", "size", pair_text(rows).alias("line")).write.partitionBy("sweep", "size").text(out)
+    return rows.select("sweep", "size", "idx", "key", "value")
