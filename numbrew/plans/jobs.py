@@ -55,9 +55,13 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def tuple_line_of(key: str, mean: F.Column) -> F.Column:
+    """'(key, mean)' text, the mean in shortest round-trip form ('5001.0')."""
+    return F.concat(F.lit("("), F.col(key).cast("string"), F.lit(", "), float_text(mean), F.lit(")"))
+
+
 def tuple_line(key: str, mean: str) -> F.Column:
-    """'(key, mean)' text, the mean in shortest round-trip form."""
-    return F.concat(F.lit("("), F.col(key).cast("string"), F.lit(", "), float_text(F.col(mean)), F.lit(")"))
+    return tuple_line_of(key, F.col(mean))
 
 
 def prime_job(

@@ -233,3 +233,56 @@ def gen_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, "gen_size_sweep")
     rows.select("sweep", "size", pair_text(rows).alias("line")).write.partitionBy("sweep", "size").text(out)
     return rows.select("sweep", "size", "idx", "key", "value")
+
+
+# ---- stored state -----------------------------------------------------------
+
+
+def _upload_cut(objects: DataFrame):
+    """A time splitting the uploads into an earlier and a later run."""
+    return objects.select(F.percentile_approx(F.col("uploaded_at").cast("double"), 0.5)).first()[0]
+
+
+def merge_sum_count_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge pairs files into stored per-key sums over three runs (one a repeat)."""
+    from numbrew.plans.state import merge_new_pair_files, merged_state
+
+    land = _landing(spark, root)
+    objects = land.objects()
+    state_dir = _out(spark, "merge_sum_count_upsert")
+    cut = _upload_cut(objects)
+    early = objects.where(F.col("uploaded_at").cast("double") <= F.lit(cut)) if cut is not None else objects
+    merge_new_pair_files(spark, early, land.pair_lines(), state_dir)
+    merge_new_pair_files(spark, early, land.pair_lines(), state_dir)
+    merge_new_pair_files(spark, objects, land.pair_lines(), state_dir)
+    return merged_state(spark, state_dir)
+
+
+def latest_object_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per-key means of each pairs object's current version, refreshed as uploads arrive."""
+    from numbrew.plans.state import MEANS_SCHEMA, read_rows, refresh_latest_object_means
+
+    land = _landing(spark, root)
+    objects = land.objects()
+    table_dir = _out(spark, "latest_object_means")
+    cut = _upload_cut(objects)
+    if cut is not None:
+        early = objects.where(F.col("uploaded_at").cast("double") <= F.lit(cut))
+        refresh_latest_object_means(spark, early, land.pair_lines(), table_dir)
+    refresh_latest_object_means(spark, objects, land.pair_lines(), table_dir)
+    return read_rows(spark, table_dir, MEANS_SCHEMA)
+
+
+def latest_object_prime_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid-line and prime counts of each numbers object's current version, refreshed as uploads arrive."""
+    from numbrew.plans.state import PRIME_COUNTS_SCHEMA, read_rows, refresh_latest_object_prime_counts
+
+    land = _landing(spark, root)
+    objects = land.objects()
+    table_dir = _out(spark, "latest_object_prime_counts")
+    cut = _upload_cut(objects)
+    if cut is not None:
+        early = objects.where(F.col("uploaded_at").cast("double") <= F.lit(cut))
+        refresh_latest_object_prime_counts(spark, early, land.number_lines(), table_dir)
+    refresh_latest_object_prime_counts(spark, objects, land.number_lines(), table_dir)
+    return read_rows(spark, table_dir, PRIME_COUNTS_SCHEMA)
