@@ -48,9 +48,13 @@ def split_fields(line: Column) -> Column:
 
 
 def signed_field_value(field: Column) -> Column:
-    """The integer in one pair field, or null when the field is not valid."""
+    """The integer in one pair field, or null when the field is not valid.
+
+    A field that does not match extracts as '', which ``try_cast`` turns into
+    null, so no conditional wraps the regular expression.
+    """
     core = F.regexp_extract(field, SIGNED_FIELD, 1)
-    return F.when(core != "", F.replace(core, F.lit("_"), F.lit("")).try_cast("bigint"))
+    return F.replace(core, F.lit("_"), F.lit("")).try_cast("bigint")
 
 
 def pair_key_value(line: Column) -> tuple[Column, Column]:
@@ -58,12 +62,14 @@ def pair_key_value(line: Column) -> tuple[Column, Column]:
 
     Only the first two fields are materialised (``split`` with limit 3), so a
     line thousands of characters long is not cut into thousands of pieces.
+    Each field's parse appears in the other column's condition, which Spark
+    always evaluates, so subexpression elimination runs each regular
+    expression once per line.
     """
     parts = F.split(line, " ", 3)
     key = signed_field_value(F.get(parts, 0))
     value = signed_field_value(F.get(parts, 1))
-    ok = key.isNotNull() & value.isNotNull()
-    return F.when(ok, key), F.when(ok, value)
+    return F.when(value.isNotNull(), key), F.when(key.isNotNull(), value)
 
 
 def canonical_number(n: Column) -> Column:

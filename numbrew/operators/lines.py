@@ -28,6 +28,22 @@ def first_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     return distinct_lines(lines.where(F.col("line_no") <= F.lit(int(k))).select("file_id", "line_no", "line"))
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hash-partition raw lines by (file_id, line_no) when the scan is too coarse.
+
+    A landing table stored as few large row groups yields fewer scan tasks
+    than cores, and parsing runs in the scan.  Then the raw lines are
+    hash-partitioned on the line key first: parsing spreads over all cores,
+    and the later de-duplication on the same key needs no second shuffle.
+    With enough input splits (any large table) the lines are returned as
+    they are, and parsing happens map-side before a narrow shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores * 2, *LINE_KEY)
+
+
 def rebalance(df: DataFrame, k: int) -> DataFrame:
     """Spread rows evenly over exactly k partitions; contents unchanged."""
     return df.repartition(int(k))

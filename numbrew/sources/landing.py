@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from numbrew.operators.lines import spread_lines
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -78,10 +79,10 @@ class Landing:
         return _read(self.spark, self.path("source_objects"), OBJECT_SCHEMA)
 
     def number_lines(self) -> DataFrame:
-        return _read(self.spark, self.path("number_lines"), LINE_SCHEMA)
+        return spread_lines(_read(self.spark, self.path("number_lines"), LINE_SCHEMA))
 
     def pair_lines(self) -> DataFrame:
-        return _read(self.spark, self.path("pair_lines"), LINE_SCHEMA)
+        return spread_lines(_read(self.spark, self.path("pair_lines"), LINE_SCHEMA))
 
     def lines(self, kind: str) -> DataFrame:
         return self.number_lines() if kind == NUMBERS else self.pair_lines()
