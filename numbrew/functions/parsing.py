@@ -50,26 +50,30 @@ def split_fields(line: Column) -> Column:
 def signed_field_value(field: Column) -> Column:
     """The integer in one pair field, or null when the field is not valid.
 
-    A field that does not match extracts as '', which ``try_cast`` turns into
-    null, so no conditional wraps the regular expression.
+    The pattern admits only surrounding ASCII white space, a sign and digit
+    groups; the cast then trims that white space, applies the sign and
+    returns null beyond 64 bits.
     """
-    core = F.regexp_extract(field, SIGNED_FIELD, 1)
-    return F.replace(core, F.lit("_"), F.lit("")).try_cast("bigint")
+    return F.when(field.rlike(SIGNED_FIELD), F.replace(field, F.lit("_"), F.lit("")).try_cast("bigint"))
 
 
 def pair_key_value(line: Column) -> tuple[Column, Column]:
-    """(key, value) Columns for a pair line; both null when the line is invalid.
+    """(key, value) Columns for a pair line, each null when its field is invalid.
 
+    The line is valid exactly when both are non-null (see ``pair_valid``).
     Only the first two fields are materialised (``split`` with limit 3), so a
     line thousands of characters long is not cut into thousands of pieces.
-    Each field's parse appears in the other column's condition, which Spark
-    always evaluates, so subexpression elimination runs each regular
-    expression once per line.
+    Keeping the two parses unconditional lets Spark evaluate each once per
+    line; apply ``pair_valid`` after any de-duplication, where it cannot be
+    pushed back into the parse.
     """
     parts = F.split(line, " ", 3)
-    key = signed_field_value(F.get(parts, 0))
-    value = signed_field_value(F.get(parts, 1))
-    return F.when(value.isNotNull(), key), F.when(key.isNotNull(), value)
+    return signed_field_value(F.get(parts, 0)), signed_field_value(F.get(parts, 1))
+
+
+def pair_valid(key: Column, value: Column) -> Column:
+    """A parsed pair line is valid when both fields parsed."""
+    return key.isNotNull() & value.isNotNull()
 
 
 def canonical_number(n: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from numbrew.functions.exact import LIMB_COLUMNS, combined_total, exact_mean, limb_sums, round_half_even_2
 from numbrew.functions.hashing import bernoulli
-from numbrew.functions.parsing import pair_key_value
+from numbrew.functions.parsing import pair_key_value, pair_valid
 from numbrew.operators.lines import distinct_lines
 
 
@@ -87,7 +87,7 @@ def approx_mean_by_key(lines: DataFrame, p: float = 0.01, seed: int = 0) -> Data
     sampled = lines.where(bernoulli(p, F.lit(int(seed)), F.col("file_id"), F.col("line_no")))
     key, value = pair_key_value(F.col("line"))
     pairs = distinct_lines(sampled.select("file_id", "line_no", key.alias("key"), value.alias("value")))
-    pairs = pairs.where(F.col("key").isNotNull())
+    pairs = pairs.where(pair_valid(F.col("key"), F.col("value")))
     sums = sum_count_by_key(pairs)
     return sums.select(
         "key", exact_mean(F.col("total"), F.col("cnt")).alias("mean_est"), F.col("cnt").alias("sampled")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from numbrew.functions.parsing import canonical_pair, pair_key_value, split_fields
+from numbrew.functions.parsing import canonical_pair, pair_key_value, pair_valid, split_fields
 from numbrew.operators.lines import distinct_lines
 
 
@@ -25,17 +25,26 @@ def _pairs_with_bad_text(lines: DataFrame) -> DataFrame:
         "line_no",
         key.alias("key"),
         value.alias("value"),
-        F.when(key.isNull(), F.col("line")).alias("bad_line"),
+        F.when(~pair_valid(key, value), F.col("line")).alias("bad_line"),
     )
     return distinct_lines(parsed)
 
 
 def split_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct lines as (file_id, line_no, key, value, bad_line): key and
-    value for valid lines, the stored text for invalid ones."""
+    """Distinct lines as (file_id, line_no, key, value, bad_line): bad_line
+    holds the stored text of an invalid line and is null for a valid one
+    (select valid lines with ``valid_rows``)."""
     return _pairs_with_bad_text(lines)
 
 
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("bad_line").isNull())
+
+
+def invalid_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("bad_line").isNotNull())
+
+
 def parse_pair_lines(lines: DataFrame) -> DataFrame:
     """Distinct valid pair lines: file_id, line_no, key, value.
 
@@ -44,14 +53,13 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     """
     key, value = pair_key_value(F.col("line"))
     parsed = lines.select("file_id", "line_no", key.alias("key"), value.alias("value"))
-    return distinct_lines(parsed).where(F.col("key").isNotNull())
+    return distinct_lines(parsed).where(pair_valid(F.col("key"), F.col("value")))
 
 
 def invalid_pair_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that do not parse: file_id, line_no, line as stored."""
     return (
-        _pairs_with_bad_text(lines)
-        .where(F.col("key").isNull())
+        invalid_rows(_pairs_with_bad_text(lines))
         .select("file_id", "line_no", F.col("bad_line").alias("line"))
     )
 

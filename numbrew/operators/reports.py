@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from numbrew.functions.parsing import pair_key_value, unsigned_value
+from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
 from numbrew.operators.numbers import flag_primes, valid_numbers
 from numbrew.sources.landing import NUMBERS, PAIRS
 
@@ -15,46 +15,56 @@ def number_line_valid(line: Column) -> Column:
 
 
 def pair_line_valid(line: Column) -> Column:
-    return pair_key_value(line)[0].isNotNull()
+    return pair_valid(*pair_key_value(line))
 
 
-def tagged_validity(number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
-    """Rows of both line tables as (kind, file_id, line_no, valid), parsed map-side."""
-    nums = number_lines.select(
-        F.lit(NUMBERS).alias("kind"), "file_id", "line_no", number_line_valid(F.col("line")).alias("valid")
-    )
-    pairs = pair_lines.select(
-        F.lit(PAIRS).alias("kind"), "file_id", "line_no", pair_line_valid(F.col("line")).alias("valid")
-    )
-    return nums.unionByName(pairs)
+def _line_validity(lines: DataFrame, valid: Column) -> DataFrame:
+    """One row per distinct line: file_id, line_no, copies, valid.
+
+    The aggregation is keyed by line, the key the landing readers already
+    partition on, and validity is only read after it, so parsing runs after
+    the line shuffle on every core and no predicate drags it into the scan.
+    """
+    flagged = lines.select("file_id", "line_no", valid.alias("valid"))
+    return flagged.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.bool_or("valid").alias("valid"))
+
+
+def number_line_validity(number_lines: DataFrame) -> DataFrame:
+    return _line_validity(number_lines, number_line_valid(F.col("line")))
+
+
+def pair_line_validity(pair_lines: DataFrame) -> DataFrame:
+    return _line_validity(pair_lines, pair_line_valid(F.col("line")))
 
 
 def count_valid_lines(spark, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Exactly two rows: kind ('numbers', 'pairs') and its distinct valid lines."""
-    lines = tagged_validity(number_lines, pair_lines).where(F.col("valid")).dropDuplicates(["kind", "file_id", "line_no"])
-    counts = lines.groupBy("kind").agg(F.count(F.lit(1)).alias("valid_lines"))
-    kinds = spark.createDataFrame([(NUMBERS,), (PAIRS,)], "kind string")
-    return kinds.join(counts, "kind", "left").select(
-        "kind", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines")
-    )
+
+    def count(lines: DataFrame, kind: str) -> DataFrame:
+        return lines.agg(F.count_if(F.col("valid")).cast("bigint").alias("valid_lines")).select(
+            F.lit(kind).alias("kind"), "valid_lines"
+        )
+
+    return count(number_line_validity(number_lines), NUMBERS).unionByName(count(pair_line_validity(pair_lines), PAIRS))
 
 
 def validation_report(objects: DataFrame, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Per uploaded file: lines, valid_lines, invalid_lines and extra_rows.
 
-    First one shuffle keyed by line collapses copies (counting them), then a
-    per-file aggregation with map-side combining; a hot file never lands in
-    one task.  Files without rows get zeros.
+    Each table is first collapsed per line (counting copies), then per file
+    with map-side combining; a hot file never lands in one task.  Files
+    without rows get zeros.
     """
-    per_line = tagged_validity(number_lines, pair_lines).groupBy("kind", "file_id", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.bool_or("valid").alias("valid")
-    )
-    per_file = per_line.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("valid")).alias("valid_lines"),
-        F.sum("copies").alias("rows"),
-    )
-    out = objects.select("file_id", "kind").join(per_file, "file_id", "left")
+
+    def per_file(validity: DataFrame) -> DataFrame:
+        return validity.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("valid")).alias("valid_lines"),
+            F.sum("copies").alias("rows"),
+        )
+
+    files = per_file(number_line_validity(number_lines)).unionByName(per_file(pair_line_validity(pair_lines)))
+    out = objects.select("file_id", "kind").join(files, "file_id", "left")
     lines = F.coalesce("lines", F.lit(0)).cast("bigint")
     valid = F.coalesce("valid_lines", F.lit(0)).cast("bigint")
     return out.select(
@@ -84,9 +94,9 @@ def prime_counts_per_file(objects: DataFrame, number_lines: DataFrame) -> DataFr
 def compact_lines(number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Both line tables with every line once: kind, file_id, line_no, line,
     loaded_at (the earliest loaded_at among copies).  Text is kept exactly."""
-    both = number_lines.select(F.lit(NUMBERS).alias("kind"), "file_id", "line_no", "line", "loaded_at").unionByName(
-        pair_lines.select(F.lit(PAIRS).alias("kind"), "file_id", "line_no", "line", "loaded_at")
-    )
-    return both.groupBy("kind", "file_id", "line_no").agg(
-        F.min_by("line", "loaded_at").alias("line"), F.min("loaded_at").alias("loaded_at")
-    )
+    def compact(lines: DataFrame, kind: str) -> DataFrame:
+        return lines.groupBy("file_id", "line_no").agg(
+            F.min_by("line", "loaded_at").alias("line"), F.min("loaded_at").alias("loaded_at")
+        ).select(F.lit(kind).alias("kind"), "file_id", "line_no", "line", "loaded_at")
+
+    return compact(number_lines, NUMBERS).unionByName(compact(pair_lines, PAIRS))

@@ -19,7 +19,7 @@ from numbrew.functions.exact import float_text
 from numbrew.functions.parsing import canonical_number
 from numbrew.operators.aggregates import rounded_mean, sum_count_by_key, with_mean
 from numbrew.operators.numbers import flag_primes, valid_numbers
-from numbrew.operators.pairs import split_pairs
+from numbrew.operators.pairs import invalid_rows, split_pairs, valid_rows
 from numbrew.sinks import storage
 from numbrew.sinks.text import label_column, publish, run_label, run_stamp
 
@@ -122,10 +122,10 @@ def mean_job(
     cached = [parsed]
     try:
         if strict:
-            bad = parsed.where(F.col("key").isNull()).select("file_id", "line_no", "bad_line").limit(1).collect()
+            bad = invalid_rows(parsed).select("file_id", "line_no", "bad_line").limit(1).collect()
             if bad:
                 raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["bad_line"])
-        sums = _persist(sum_count_by_key(parsed.where(F.col("key").isNotNull())))
+        sums = _persist(sum_count_by_key(valid_rows(parsed)))
         cached.append(sums)
         count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
         label = run_label(count, run_time)
@@ -143,7 +143,7 @@ def mean_job(
         quarantine_path = None
         if not strict:
             quarantine_path = storage.join(quarantine_base or storage.join(out_base, "quarantine"), label)
-            invalid = parsed.where(F.col("key").isNull()).select("file_id", "line_no", F.col("bad_line").alias("line"))
+            invalid = invalid_rows(parsed).select("file_id", "line_no", F.col("bad_line").alias("line"))
             invalid.write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
     except BaseException:
         for df in cached:
@@ -224,7 +224,7 @@ def mean_job_per_file(
     """
     files = objects.where(F.col("kind") == "pairs").select("file_id")
     parsed = _persist(split_pairs(pair_lines))
-    sums = _persist(with_mean(sum_count_by_key(parsed.where(F.col("key").isNotNull()), by=("file_id", "key"))))
+    sums = _persist(with_mean(sum_count_by_key(valid_rows(parsed), by=("file_id", "key"))))
     per_file = _persist(
         files.join(sums.groupBy("file_id").agg(F.sum("cnt").alias("valid_lines")), "file_id", "left")
         .select("file_id", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))
@@ -241,7 +241,7 @@ def mean_job_per_file(
         )
         for r in per_file.where(F.col("valid_lines") == 0).select("file_id", "label").toLocalIterator():
             storage.make_dirs(spark, storage.join(path, f"file_id={r['file_id']}", f"label={r['label']}"))
-        invalid = parsed.where(F.col("key").isNull()).select("file_id", "line_no", F.col("bad_line").alias("line"))
+        invalid = invalid_rows(parsed).select("file_id", "line_no", F.col("bad_line").alias("line"))
         invalid.write.mode(mode).parquet(storage.join(path, "_quarantine"))
 
     cached = [parsed, sums, per_file]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numbrew.functions.exact import combined_total, exact_mean, limb_sums
-from numbrew.functions.parsing import pair_key_value, unsigned_value
+from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
 from numbrew.functions.primes import is_prime
 from numbrew.sinks import storage
 from numbrew.sources.landing import LINE_SCHEMA, NUMBERS, PAIRS
@@ -80,14 +80,16 @@ def pair_ingest(spark: SparkSession, run: StreamRun) -> None:
     and send invalid lines to ``<output>/quarantine`` (file_id, line_no, line)."""
     lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
     key, value = pair_key_value(F.col("line"))
-    parsed = lines.select("file_id", "line_no", "line", key.alias("key"), value.alias("value"))
+    parsed = lines.select(
+        "file_id", "line_no", "line", key.alias("key"), value.alias("value"), pair_valid(key, value).alias("valid")
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(F.col("key").isNotNull()).select("file_id", "line_no", "key", "value").write.mode(
+        batch.where(F.col("valid")).select("file_id", "line_no", "key", "value").write.mode(
             "overwrite"
         ).parquet(_batch_dir(run.output, "pairs", batch_id))
-        batch.where(F.col("key").isNull()).select("file_id", "line_no", "line").write.mode("overwrite").parquet(
+        batch.where(~F.col("valid")).select("file_id", "line_no", "line").write.mode("overwrite").parquet(
             _batch_dir(run.output, "quarantine", batch_id)
         )
         batch.unpersist()
@@ -124,18 +126,17 @@ def mean_stream(spark: SparkSession, run: StreamRun) -> None:
     """
     lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
     key, value = pair_key_value(F.col("line"))
-    parsed = lines.select("file_id", "line_no", "line", key.alias("key"), value.alias("value"))
+    parsed = lines.select(key.alias("key"), value.alias("value")).where(pair_valid(F.col("key"), F.col("value")))
     sums = parsed.groupBy("key").agg(*limb_sums(F.col("value")), F.count("value").alias("cnt"))
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("key").isNotNull()).select("key", combined_total().alias("total"), "cnt").write.mode(
+        batch.select("key", combined_total().alias("total"), "cnt").write.mode(
             "overwrite"
         ).parquet(_batch_dir(run.output, "state", batch_id))
 
     _run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(write_state), run.checkpoint)
     quarantine = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
-    qk, _ = pair_key_value(F.col("line"))
-    bad = quarantine.where(qk.isNull()).select("file_id", "line_no", "line")
+    bad = quarantine.where(~pair_valid(*pair_key_value(F.col("line")))).select("file_id", "line_no", "line")
     _run_until_caught_up(
         bad.writeStream.format("parquet").option("path", storage.join(run.output, "quarantine")),
         run.checkpoint + "-quarantine",
@@ -168,7 +169,7 @@ def validation_count_stream(spark: SparkSession, numbers: StreamRun, pairs_sourc
         F.lit(NUMBERS).alias("kind"), "file_id", "line_no", "loaded_at", unsigned_value(F.col("line")).isNotNull().alias("valid")
     )
     prs = read_line_stream(spark, pairs_source, numbers.max_files_per_trigger).select(
-        F.lit(PAIRS).alias("kind"), "file_id", "line_no", "loaded_at", pair_key_value(F.col("line"))[0].isNotNull().alias("valid")
+        F.lit(PAIRS).alias("kind"), "file_id", "line_no", "loaded_at", pair_valid(*pair_key_value(F.col("line"))).alias("valid")
     )
     lines = (
         nums.unionByName(prs)

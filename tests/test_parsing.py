@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from numbrew.functions.parsing import pair_key_value, split_fields, unsigned_value
+from numbrew.functions.parsing import pair_key_value, pair_valid, split_fields, unsigned_value
 
 NUMBER_CASES = [
     ("7", 7),
@@ -73,7 +73,8 @@ def test_unsigned_value(spark):
 def test_pair_key_value(spark):
     df = spark.createDataFrame([(s,) for s, _ in PAIR_CASES], "line string")
     k, v = pair_key_value(F.col("line"))
-    got = [None if r["k"] is None else (r["k"], r["v"]) for r in df.select(k.alias("k"), v.alias("v")).collect()]
+    rows = df.select(k.alias("k"), v.alias("v"), pair_valid(k, v).alias("ok")).collect()
+    got = [(r["k"], r["v"]) if r["ok"] else None for r in rows]
     assert got == [want for _, want in PAIR_CASES]
 
 
