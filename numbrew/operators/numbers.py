@@ -34,9 +34,12 @@ def valid_numbers(lines: DataFrame, key: list[str] | tuple[str, ...] = tuple(LIN
 
 
 def invalid_number_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines that are not valid numbers: file_id, line_no, line as stored."""
-    parsed = _numbers_with_bad_text(lines)
-    return parsed.where(F.col("n").isNull()).select("file_id", "line_no", F.col("bad_line").alias("line"))
+    """Distinct lines that are not valid numbers: file_id, line_no, line as stored.
+
+    Selected before de-duplication, so only invalid rows cross the shuffle.
+    """
+    bad = lines.where(unsigned_value(F.col("line")).isNull()).select("file_id", "line_no", "line")
+    return distinct_lines(bad)
 
 
 def split_numbers(lines: DataFrame) -> DataFrame:

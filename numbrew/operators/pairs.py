@@ -57,11 +57,14 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
 
 
 def invalid_pair_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines that do not parse: file_id, line_no, line as stored."""
-    return (
-        invalid_rows(_pairs_with_bad_text(lines))
-        .select("file_id", "line_no", F.col("bad_line").alias("line"))
-    )
+    """Distinct lines that do not parse: file_id, line_no, line as stored.
+
+    Invalid lines are selected before de-duplication (copies are exact, so
+    validity is the same for every copy): the shuffle carries only the few
+    invalid rows.
+    """
+    key, value = pair_key_value(F.col("line"))
+    return distinct_lines(lines.where(~pair_valid(key, value)).select("file_id", "line_no", "line"))
 
 
 def normalized_pairs(lines: DataFrame) -> DataFrame:

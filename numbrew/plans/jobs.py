@@ -19,7 +19,7 @@ from numbrew.functions.exact import float_text
 from numbrew.functions.parsing import canonical_number
 from numbrew.operators.aggregates import rounded_mean, sum_count_by_key, with_mean
 from numbrew.operators.numbers import flag_primes, valid_numbers
-from numbrew.operators.pairs import invalid_rows, split_pairs, valid_rows
+from numbrew.operators.pairs import invalid_pair_lines, parse_pair_lines
 from numbrew.sinks import storage
 from numbrew.sinks.text import label_column, publish, run_label, run_stamp
 
@@ -111,28 +111,27 @@ def mean_job(
 ) -> RunResult:
     """Exact per-key means of the valid pair lines, written as '(key, mean)'.
 
-    Lines are parsed once; valid ones feed the per-key sums, invalid ones go
-    to a quarantine table (file_id, line_no, line) under
-    ``<quarantine_base>/<label>`` (default ``<out_base>/quarantine``).  With
-    ``digits=2`` means are rounded as Python's ``round`` does.  With
-    ``strict`` any invalid line raises ``InvalidLineError`` before anything is
-    written.  The count C in the label is the number of valid lines.
+    Only the per-key sums (one row per key) are kept between steps; the
+    count C in the label is their total count.  Invalid lines go to a
+    quarantine table (file_id, line_no, line) under
+    ``<quarantine_base>/<label>`` (default ``<out_base>/quarantine``), found
+    by a pass whose shuffle carries invalid rows only.  With ``digits=2``
+    means are rounded as Python's ``round`` does.  With ``strict`` any
+    invalid line raises ``InvalidLineError`` before anything is written.
     """
-    parsed = _persist(split_pairs(pair_lines))
-    cached = [parsed]
+    if digits is not None and digits != 2:
+        raise ValueError("only two-place rounding is supported")
+    invalid = invalid_pair_lines(pair_lines)
+    if strict:
+        bad = invalid.limit(1).collect()
+        if bad:
+            raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["line"])
+    sums = _persist(sum_count_by_key(parse_pair_lines(pair_lines)))
     try:
-        if strict:
-            bad = invalid_rows(parsed).select("file_id", "line_no", "bad_line").limit(1).collect()
-            if bad:
-                raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["bad_line"])
-        sums = _persist(sum_count_by_key(valid_rows(parsed)))
-        cached.append(sums)
         count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
         label = run_label(count, run_time)
         means = with_mean(sums).select("key", "mean")
         if digits is not None:
-            if digits != 2:
-                raise ValueError("only two-place rounding is supported")
             means = means.select("key", rounded_mean(F.col("mean")).alias("mean"))
         final = storage.join(out_base, label)
 
@@ -143,13 +142,11 @@ def mean_job(
         quarantine_path = None
         if not strict:
             quarantine_path = storage.join(quarantine_base or storage.join(out_base, "quarantine"), label)
-            invalid = invalid_rows(parsed).select("file_id", "line_no", F.col("bad_line").alias("line"))
             invalid.write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
     except BaseException:
-        for df in cached:
-            df.unpersist()
+        sums.unpersist()
         raise
-    return RunResult(label, final, count, means, quarantine_path, cached)
+    return RunResult(label, final, count, means, quarantine_path, [sums])
 
 
 def prime_job_per_file(
@@ -223,8 +220,7 @@ def mean_job_per_file(
     mean, label.
     """
     files = objects.where(F.col("kind") == "pairs").select("file_id")
-    parsed = _persist(split_pairs(pair_lines))
-    sums = _persist(with_mean(sum_count_by_key(valid_rows(parsed), by=("file_id", "key"))))
+    sums = _persist(with_mean(sum_count_by_key(parse_pair_lines(pair_lines), by=("file_id", "key"))))
     per_file = _persist(
         files.join(sums.groupBy("file_id").agg(F.sum("cnt").alias("valid_lines")), "file_id", "left")
         .select("file_id", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))
@@ -241,10 +237,9 @@ def mean_job_per_file(
         )
         for r in per_file.where(F.col("valid_lines") == 0).select("file_id", "label").toLocalIterator():
             storage.make_dirs(spark, storage.join(path, f"file_id={r['file_id']}", f"label={r['label']}"))
-        invalid = invalid_rows(parsed).select("file_id", "line_no", F.col("bad_line").alias("line"))
-        invalid.write.mode(mode).parquet(storage.join(path, "_quarantine"))
+        invalid_pair_lines(pair_lines).write.mode(mode).parquet(storage.join(path, "_quarantine"))
 
-    cached = [parsed, sums, per_file]
+    cached = [sums, per_file]
     try:
         publish(spark, out_dir, write, overwrite)
     except BaseException:

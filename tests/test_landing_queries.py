@@ -34,3 +34,12 @@ CHECKS = [
 def test_query_matches_sql(spark, data_dir, folder, query, sql):
     root = os.path.join(data_dir, folder)
     assert_same_rows(spark_rows(query(spark, root)), duckdb_rows(root, sql))
+
+
+def test_mean_job_per_file_matches_sql(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = L.mean_job_per_file(spark, root)
+    assert {r["label"] for r in got.select("label").distinct().collect()} <= {
+        f"{n}_num_20240102T030405" for n in range(0, 200000)
+    }
+    assert_same_rows(spark_rows(got.select("file_id", "key", "mean")), duckdb_rows(root, S.MEANS_PER_FILE))
