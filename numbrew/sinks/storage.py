@@ -10,6 +10,7 @@ shows partial output.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,9 +75,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the session's checkpoint directory.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; scratch
-    tables live there, never on a machine-local temporary folder.
+    tables live there.  Where the setting is missing, a temporary folder serves
+    sessions that run on this machine alone; any other session is refused.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master:
+        base = tempfile.mkdtemp(prefix="numbrew-scratch-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return join(base, f"{name}-{uuid.uuid4().hex}")
