@@ -20,44 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numbrew.llm.hash_filter import HashFilter
 from numbrew.llm.tables import stored, text_or_empty
 
-#: Bits of the filter for each row, and hash functions: about 1.5 % false alarms.
-BITS_PER_ROW = 16
-N_HASHES = 2
-#: Largest filter.  Its words, 64 bits each, are broadcast: 2^22 rows of 16 bytes at most.
-#: A fuller filter raises more false alarms; results stay the same.
-MAX_BITS = 1 << 28
-
-
-def _slots(digest: Column, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(digest, F.lit(i)), F.lit(bits)) for i in range(N_HASHES)]
-
-
-class RepeatFilter:
-    """Bloom filter of the digests that may occur more than once in ``digests``."""
-
-    def __init__(self, digests: DataFrame):
-        """``digests``: a stored table with the binary column ``digest``, one row per document."""
-        self.bits = 1 << min(MAX_BITS.bit_length() - 1, max(10, (BITS_PER_ROW * digests.count()).bit_length()))
-        slots = digests.select(F.explode(F.array_distinct(F.array(*_slots(F.col("digest"), self.bits)))).alias("slot"))
-        hit_twice = slots.groupBy("slot").count().where("count > 1")
-        self.words = hit_twice.groupBy(F.expr("shiftright(slot, 6)").alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")
-        )
-
-    def test(self, rows: DataFrame, digest: str, flag: str) -> DataFrame:
-        """``rows`` with a boolean ``flag``: false for digests that certainly occur once."""
-        names, hit = rows.columns, F.lit(True)
-        for i, slot in enumerate(_slots(F.col(digest), self.bits)):
-            word, bits = f"__word_{i}", f"__bits_{i}"
-            known = F.broadcast(self.words.select(F.col("word").alias(word), F.col("bits").alias(bits)))
-            rows = rows.withColumn(f"__slot_{i}", slot)
-            rows = rows.join(known, F.expr(f"shiftright(__slot_{i}, 6)") == F.col(word), "left")
-            hit = hit & F.coalesce(F.getbit(bits, F.expr(f"cast(__slot_{i} & 63 as int)")) == 1, F.lit(False))
-        return rows.select(*[F.col(f"`{n}`") for n in names], hit.alias(flag))
-
-
 def _digest(text_col: str) -> Column:
     return F.unhex(F.sha2(text_or_empty(text_col), 256))
 
@@ -69,7 +34,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``kept``, ``digest`` (binary SHA-256 of the UTF-8 text).
     """
     prints = stored(docs.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("digest")), "text-digests")
-    tested = RepeatFilter(prints).test(prints, "digest", "suspect")
+    tested = HashFilter(prints.select(F.col("digest").alias("key")), times=2).test(prints, F.col("digest"), "suspect")
     single = tested.where(~F.col("suspect")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
@@ -81,9 +46,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest id."""
-    prints = stored(docs.select(_digest(text_col).alias("digest")), "text-digests")
+    prints = stored(docs.select(_digest(text_col).alias("key")), "text-digests")
     rows = docs.select(F.struct("*").alias("doc"), _digest(text_col).alias("digest"))
-    tested = RepeatFilter(prints).test(rows, "digest", "suspect")
+    tested = HashFilter(prints, times=2).test(rows, F.col("digest"), "suspect")
     order = F.struct(F.col(f"doc.{id_col}").isNotNull(), F.col(f"doc.{id_col}"))
     kept = tested.where("suspect").groupBy("digest").agg(F.max_by("doc", order).alias("doc"))
     return tested.where(~F.col("suspect")).select("doc.*").unionByName(kept.select("doc.*"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from numbrew.llm.byte_tokens import byte_token_ids, decoded_bytes
 from numbrew.llm.exact_dedup import exact_copies
+from numbrew.llm.near_dedup import near_duplicates
 from numbrew.llm.packing import document_pieces, pack
 from numbrew.llm.tables import text_or_empty
 from numbrew.llm.warc import read_records, write_archives
@@ -32,6 +33,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group of documents that share at least 80 % of their four-word shingles."""
+    rows = near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
+    return rows.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4096 tokens."""
     pieces = document_pieces(_table(spark, folder, "documents"), _tokenizer(WORD_TOKENIZER))
