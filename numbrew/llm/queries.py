@@ -11,6 +11,7 @@ from numbrew.llm.byte_tokens import byte_token_ids, decoded_bytes
 from numbrew.llm.exact_dedup import exact_copies
 from numbrew.llm.near_dedup import near_duplicates
 from numbrew.llm.packing import document_pieces, pack
+from numbrew.llm.quality_rules import judged
 from numbrew.llm.tables import text_or_empty
 from numbrew.llm.warc import read_records, write_archives
 from numbrew.sinks.storage import scratch_dir
@@ -33,6 +34,17 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, likelihood-ratio score and verdict of the quality rules for every document.
+
+    Trusted are the documents labelled as good and not toxic.
+    """
+    trusted = _table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
+    rows = judged(_table(spark, folder, "documents"), trusted)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rows.select("doc_id", *counts, "base_failed", "kept", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of documents that share at least 80 % of their four-word shingles."""
     rows = near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
