@@ -39,9 +39,9 @@ _SPACE_RUN = "'[\\\\x20\\\\x09-\\\\x0D]+'"
 
 
 def _words(text: str) -> Column:
-    """The words of the column ``text``: runs of characters other than U+0020 and U+0009 to U+000D."""
+    """Hashes of the words of the column ``text``: runs of characters other than U+0020 and U+0009 to U+000D."""
     bare = f"trim(BOTH {_SPACES} FROM {text})"
-    return F.expr(f"IF({bare} = '', array(), split({bare}, {_SPACE_RUN}))")
+    return F.expr(f"IF({bare} = '', array(), transform(split({bare}, {_SPACE_RUN}), w -> xxhash64(w)))")
 
 
 def _repeated_words(windows: str) -> Column:
@@ -56,7 +56,7 @@ def _repeated_words(windows: str) -> Column:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the ``words`` of each text, and the counts that the rules use."""
+    """``doc_id``, hashes of the ``words`` of each text, and the counts that the rules use."""
     text = docs.select("doc_id", text_or_empty("text").alias("text"))
     # \\n-split lines that hold a word
     lines = F.expr("filter(split(text, '\\n'), line -> line RLIKE '[^\\\\x20\\\\x09-\\\\x0D]')")
@@ -77,7 +77,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 def _slots(rows: DataFrame, *keep: str) -> DataFrame:
     """A row with its ``slot`` for every word and every pair of neighbouring words in ``words``; a null slot if there are none."""
     pairs = "IF(size(words) < 2, array(), transform(sequence(1, size(words) - 1), i -> xxhash64(slice(words, i, 2))))"
-    grams = F.explode_outer(F.expr(f"concat(transform(words, w -> xxhash64(w)), {pairs})"))
+    grams = F.explode_outer(F.expr(f"concat(words, {pairs})"))
     return rows.select(*keep, grams.alias("gram")).select(*keep, F.pmod("gram", F.lit(N_SLOTS)).alias("slot"))
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numbrew.llm.byte_tokens import byte_token_ids, decoded_bytes
+from numbrew.llm.cotraining import LEAST_SCORE, quality_scores
 from numbrew.llm.exact_dedup import exact_copies
+from numbrew.llm.line_dedup import without_repeated_lines
 from numbrew.llm.near_dedup import near_duplicates
 from numbrew.llm.packing import document_pieces, pack
+from numbrew.llm.passage_dedup import repeated_passages
+from numbrew.llm.personal_data import BASE_KINDS, personal_spans
 from numbrew.llm.quality_rules import judged
 from numbrew.llm.tables import text_or_empty
 from numbrew.llm.warc import read_records, write_archives
@@ -34,6 +38,26 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood that each document is good, from its text and its page together."""
+    docs = _table(spark, folder, "documents")
+    scored = docs.select("doc_id", quality_scores(docs, _table(spark, folder, "labels")).alias("score"))
+    return scored.withColumn("kept", F.col("score") >= LEAST_SCORE)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where personal data stands in every document, and how much of each fixed kind."""
+    found = personal_spans(_table(spark, folder, "documents"))
+
+    def listed(spans: str):
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    def count(kind: str):
+        return F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, likelihood-ratio score and verdict of the quality rules for every document.
 
@@ -57,6 +81,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    return without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier document's."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages to web archives, equal ones once, and lists what a reader finds in them."""
     archives = write_archives(_table(spark, folder, "pages"), scratch_dir(spark, "warc"))
