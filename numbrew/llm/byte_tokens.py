@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts and pairs kept in a worker's memory; beyond it the store starts anew.
-KEPT = 500_000
+KEPT = 100_000
 KEPT_CHARS = 64
 
 
@@ -96,12 +96,21 @@ class ByteBpe:
         return ids
 
 
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as file:
+        return read_ranks(file.read())
+
+
+@lru_cache(maxsize=2)
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in _ranks(path).items()}
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str):
     import regex
 
-    with open(path, "rb") as file:
-        return ByteBpe(read_ranks(file.read())), regex.compile(SPLIT_PATTERN), {}
+    return ByteBpe(_ranks(path)), regex.compile(SPLIT_PATTERN), {}
 
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
@@ -139,7 +148,7 @@ def decoded_bytes(path: str):
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _encoder(path)[0].tokens.__getitem__
+        token = _tokens(path).__getitem__
         for ids in batches:
             yield pd.Series([b"".join(map(token, np.frombuffer(x, dtype="<u4").tolist())) for x in ids], dtype=object)
 
