@@ -29,8 +29,10 @@ def uniform_open(*parts: Column) -> Column:
 def uniform_int(lo: Column, hi: Column, *parts: Column) -> Column:
     """A uniform integer in [lo, hi] (inclusive)."""
     width = (hi.cast("double") - lo.cast("double")) + F.lit(1.0)
-    offset = F.floor(uniform(*parts) * width).cast("bigint")
-    return F.least(lo + offset, hi)
+    # Counted from the nearer bound: the offset from one bound may not fit 64 bits.
+    at = uniform(*parts) * width
+    below, above = lo + F.floor(at), hi - F.greatest(F.ceil(width - F.lit(1.0) - at), F.lit(0))
+    return F.when(at < width / 2.0, below).otherwise(above)
 
 
 def standard_normal(*parts: Column) -> Column:

@@ -11,12 +11,14 @@ LINE_KEY = ["file_id", "line_no"]
 def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per (file_id, line_no): re-delivered copies collapse to one.
 
-    Copies of a line are exact, so any survivor is right.  The shuffle is
+    Copies of a line are exact, so its text may join the key, which lets Spark
+    aggregate by hash where a text kept as a value would need sorted rows.  The shuffle is
     keyed on the line, not the file, so a file holding a large share of all
     rows still spreads evenly; callers project to narrow parsed columns
     first so the shuffle carries ~40-byte rows instead of line text.
     """
-    return df.dropDuplicates(key or LINE_KEY)
+    key = key or LINE_KEY
+    return df.dropDuplicates([*key, *[c for c in ("line",) if c in df.columns and c not in key]])
 
 
 def first_lines(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -28,22 +30,6 @@ def first_lines(lines: DataFrame, k: int = 10) -> DataFrame:
     return distinct_lines(lines.where(F.col("line_no") <= F.lit(int(k))).select("file_id", "line_no", "line"))
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Hash-partition raw lines by (file_id, line_no) when the scan is too coarse.
-
-    A landing table stored as few large row groups yields fewer scan tasks
-    than cores, and parsing runs in the scan.  Then the raw lines are
-    hash-partitioned on the line key first: parsing spreads over all cores,
-    and the later de-duplication on the same key needs no second shuffle.
-    With enough input splits (any large table) the lines are returned as
-    they are, and parsing happens map-side before a narrow shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores * 2, *LINE_KEY)
-
-
 def rebalance(df: DataFrame, k: int) -> DataFrame:
     """Spread rows evenly over exactly k partitions; contents unchanged."""
     return df.repartition(int(k))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
 from numbrew.operators.numbers import flag_primes, valid_numbers
+from numbrew.operators.pairs import parse_pair_lines
 from numbrew.sources.landing import NUMBERS, PAIRS
 
 
@@ -91,6 +92,39 @@ def prime_counts_per_file(objects: DataFrame, number_lines: DataFrame) -> DataFr
     )
 
 
+def key_skew_report(objects: DataFrame, pair_lines: DataFrame) -> DataFrame:
+    """Per pairs file: valid_lines, top_key (ties to the smallest), top_lines and top_share; no key without valid lines."""
+    keys = parse_pair_lines(pair_lines).groupBy("file_id", "key").agg(F.count(F.lit(1)).alias("cnt"))
+    top = F.max_by("key", F.struct(F.col("cnt"), F.bitwise_not("key")))  # ~key falls as key rises, without overflow
+    per_file = keys.groupBy("file_id").agg(F.sum("cnt").alias("valid_lines"), top.alias("top_key"), F.max("cnt").alias("top_lines"))
+    files = objects.where(F.col("kind") == PAIRS).select("file_id")
+    return files.join(per_file, "file_id", "left").select(
+        "file_id",
+        F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"),
+        "top_key",
+        F.coalesce("top_lines", F.lit(0)).cast("bigint").alias("top_lines"),
+        (F.col("top_lines") / F.col("valid_lines")).alias("top_share"),
+    )
+
+
+def number_range_report(objects: DataFrame, number_lines: DataFrame) -> DataFrame:
+    """Per numbers file: valid_lines, min_value, max_value and the count above 2^32; nulls and zeros for empty files."""
+    per_file = valid_numbers(number_lines).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.min("n").alias("min_value"),
+        F.max("n").alias("max_value"),
+        F.count_if(F.col("n") > F.lit(1 << 32)).alias("above_2_32"),
+    )
+    files = objects.where(F.col("kind") == NUMBERS).select("file_id")
+    return files.join(per_file, "file_id", "left").select(
+        "file_id",
+        F.coalesce("valid_lines", F.lit(0)).alias("valid_lines"),
+        "min_value",
+        "max_value",
+        F.coalesce("above_2_32", F.lit(0)).alias("above_2_32"),
+    )
+
+
 def compact_lines(number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Both line tables with every line once: kind, file_id, line_no, line,
     loaded_at (the earliest loaded_at among copies).  Text is kept exactly."""

@@ -2,17 +2,16 @@
 
 Each job takes DataFrames of landing lines, an output base folder and the run
 time, writes text output under ``<base>/<count>_num_<time>``, and returns a
-``RunResult`` whose ``rows`` DataFrame holds the job's result rows.  Call
-``release()`` when done with ``rows``; it frees the job's cached data.
+``RunResult`` whose ``rows`` DataFrame holds the job's result rows, read from a
+table in the session's shared scratch folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from numbrew.functions.exact import float_text
@@ -43,16 +42,6 @@ class RunResult:
     count: int
     rows: DataFrame
     quarantine_path: str | None = None
-    cached: list[DataFrame] = field(default_factory=list)
-
-    def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    # Memory first, spilling to disk; lost blocks are recomputed from lineage.
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def tuple_line_of(key: str, mean: F.Column) -> F.Column:
@@ -77,26 +66,22 @@ def prime_job(
     ``order_by`` names the columns that identify a line and give the output
     order (file_id, line_no for landing lines).
 
-    The valid numbers are flagged once and kept (memory, then disk); the count
-    that names the folder and the primes written into it both come from that
-    single pass over the input.  Output: ``<out_base>/<C>_num_<T>`` holding
+    One pass over the input stores the primes and counts the valid lines; the
+    count names the folder.  Output: ``<out_base>/<C>_num_<T>`` holding
     the primes in ``order_by`` order; result rows: ``order_by`` columns and n.
     """
-    flagged = _persist(flag_primes(valid_numbers(number_lines, order_by)))
-    count = flagged.count()
+    valid = Observation()
+    flagged = flag_primes(valid_numbers(number_lines, order_by)).observe(valid, F.count(F.lit(1)).alias("lines"))
+    primes = storage.stored(flagged.where(F.col("is_prime")).select(*order_by, "n"), "primes")
+    count = valid.get["lines"]
     label = run_label(count, run_time)
-    primes = flagged.where(F.col("is_prime")).select(*order_by, "n")
     final = storage.join(out_base, label)
 
     def write(path: str, mode: str) -> None:
         primes.orderBy(*order_by).select(canonical_number(F.col("n")).alias("line")).write.mode(mode).text(path)
 
-    try:
-        publish(spark, final, write, overwrite)
-    except BaseException:
-        flagged.unpersist()
-        raise
-    return RunResult(label, final, count, primes, cached=[flagged])
+    publish(spark, final, write, overwrite)
+    return RunResult(label, final, count, primes)
 
 
 def mean_job(
@@ -126,27 +111,25 @@ def mean_job(
         bad = invalid.limit(1).collect()
         if bad:
             raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["line"])
-    sums = _persist(sum_count_by_key(parse_pair_lines(pair_lines)))
-    try:
-        count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
-        label = run_label(count, run_time)
-        means = with_mean(sums).select("key", "mean")
-        if digits is not None:
-            means = means.select("key", rounded_mean(F.col("mean")).alias("mean"))
-        final = storage.join(out_base, label)
-
-        def write(path: str, mode: str) -> None:
-            means.select(tuple_line("key", "mean").alias("line")).write.mode(mode).text(path)
-
-        publish(spark, final, write, overwrite)
-        quarantine_path = None
-        if not strict:
-            quarantine_path = storage.join(quarantine_base or storage.join(out_base, "quarantine"), label)
-            invalid.write.mode("overwrite" if overwrite else "errorifexists").parquet(quarantine_path)
-    except BaseException:
-        sums.unpersist()
-        raise
-    return RunResult(label, final, count, means, quarantine_path, [sums])
+    sums = storage.stored(sum_count_by_key(parse_pair_lines(pair_lines)), "sums")
+    count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
+    label = run_label(count, run_time)
+    means = with_mean(sums).select("key", "mean")
+    if digits is not None:
+        means = means.select("key", rounded_mean(F.col("mean")).alias("mean"))
+    final = storage.join(out_base, label)
+    if not overwrite and storage.exists(spark, final):
+        raise storage.OutputExistsError(final)
+
+    def write(path: str, mode: str) -> None:
+        means.select(tuple_line("key", "mean").alias("line")).write.mode(mode).text(path)
+
+    quarantine_path = None
+    if not strict:  # first, so that published means never lack their quarantine
+        quarantine_path = storage.join(quarantine_base or storage.join(out_base, "quarantine"), label)
+        publish(spark, quarantine_path, lambda path, mode: invalid.write.mode(mode).parquet(path), overwrite=True)
+    publish(spark, final, write, overwrite)
+    return RunResult(label, final, count, means, quarantine_path)
 
 
 def prime_job_per_file(
@@ -167,16 +150,17 @@ def prime_job_per_file(
     line order.  Result rows: file_id, line_no, n, label.
     """
     files = objects.where(F.col("kind") == "numbers").select("file_id")
-    flagged = _persist(flag_primes(valid_numbers(number_lines)))
+    flagged = storage.stored(flag_primes(valid_numbers(number_lines)), "flagged-numbers")
     counts = flagged.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("valid_lines"), F.count_if(F.col("is_prime")).alias("primes")
     )
-    per_file = _persist(
+    per_file = storage.stored(
         files.join(counts, "file_id", "left").select(
             "file_id",
             F.coalesce("valid_lines", F.lit(0)).alias("valid_lines"),
             F.coalesce("primes", F.lit(0)).alias("primes"),
-        ).withColumn("label", label_column(F.col("valid_lines"), run_time))
+        ).withColumn("label", label_column(F.col("valid_lines"), run_time)),
+        "file-labels",
     )
     rows = flagged.where(F.col("is_prime")).join(per_file.select("file_id", "label"), "file_id").select(
         "file_id", "line_no", "n", "label"
@@ -194,13 +178,8 @@ def prime_job_per_file(
         for r in per_file.where(F.col("primes") == 0).select("file_id", "label").toLocalIterator():
             storage.make_dirs(spark, storage.join(path, f"file_id={r['file_id']}", f"label={r['label']}"))
 
-    try:
-        publish(spark, out_dir, write, overwrite)
-    except BaseException:
-        flagged.unpersist()
-        per_file.unpersist()
-        raise
-    return RunResult(run_stamp(run_time), out_dir, -1, rows, cached=[flagged, per_file])
+    publish(spark, out_dir, write, overwrite)
+    return RunResult(run_stamp(run_time), out_dir, -1, rows)
 
 
 def mean_job_per_file(
@@ -220,11 +199,12 @@ def mean_job_per_file(
     mean, label.
     """
     files = objects.where(F.col("kind") == "pairs").select("file_id")
-    sums = _persist(with_mean(sum_count_by_key(parse_pair_lines(pair_lines), by=("file_id", "key"))))
-    per_file = _persist(
+    sums = storage.stored(with_mean(sum_count_by_key(parse_pair_lines(pair_lines), by=("file_id", "key"))), "file-sums")
+    per_file = storage.stored(
         files.join(sums.groupBy("file_id").agg(F.sum("cnt").alias("valid_lines")), "file_id", "left")
         .select("file_id", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))
-        .withColumn("label", label_column(F.col("valid_lines"), run_time))
+        .withColumn("label", label_column(F.col("valid_lines"), run_time)),
+        "file-labels",
     )
     rows = sums.join(per_file.select("file_id", "label"), "file_id").select("file_id", "key", "mean", "label")
 
@@ -239,11 +219,5 @@ def mean_job_per_file(
             storage.make_dirs(spark, storage.join(path, f"file_id={r['file_id']}", f"label={r['label']}"))
         invalid_pair_lines(pair_lines).write.mode(mode).parquet(storage.join(path, "_quarantine"))
 
-    cached = [sums, per_file]
-    try:
-        publish(spark, out_dir, write, overwrite)
-    except BaseException:
-        for df in cached:
-            df.unpersist()
-        raise
-    return RunResult(run_stamp(run_time), out_dir, -1, rows, cached=cached)
+    publish(spark, out_dir, write, overwrite)
+    return RunResult(run_stamp(run_time), out_dir, -1, rows)

@@ -103,6 +103,23 @@ def validation_report_per_file(spark: SparkSession, root: str) -> DataFrame:
     return reports.validation_report(land.objects(), land.number_lines(), land.pair_lines())
 
 
+def value_counts_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """How often each value occurs per key, over the valid pair lines."""
+    return aggregates.value_counts_by_key(pairs.parse_pair_lines(_landing(spark, root).pair_lines()))
+
+
+def key_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pairs file, its most frequent key and that key's share of the valid lines."""
+    land = _landing(spark, root)
+    return reports.key_skew_report(land.objects(), land.pair_lines())
+
+
+def number_range_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per numbers file, how many valid values it has, their range, and how many exceed 2^32."""
+    land = _landing(spark, root)
+    return reports.number_range_report(land.objects(), land.number_lines())
+
+
 def head_check(spark: SparkSession, root: str) -> DataFrame:
     """The first ten lines of every uploaded file, for inspection."""
     land = _landing(spark, root)
@@ -143,14 +160,9 @@ def rounded_mean_job(spark: SparkSession, root: str) -> DataFrame:
 def mean_job_strict(spark: SparkSession, root: str) -> DataFrame:
     """The mean job that stops on the first invalid line and writes nothing.
 
-    Returns the means when every line parses; when a line does not, the job
-    fails and this query returns no rows (an empty result with the same
-    columns), having written no output folder.
+    Raises ``InvalidLineError``, which names such a line, when one does not parse.
     """
-    try:
-        result = jobs.mean_job(spark, _landing(spark, root).pair_lines(), _out(spark, "mean_job_strict"), RUN_TIME, strict=True)
-    except jobs.InvalidLineError:
-        return spark.createDataFrame([], "key bigint, mean double")
+    result = jobs.mean_job(spark, _landing(spark, root).pair_lines(), _out(spark, "mean_job_strict"), RUN_TIME, strict=True)
     return result.rows
 
 
@@ -188,8 +200,9 @@ def dedupe_line_rows(spark: SparkSession, root: str) -> DataFrame:
     """Compacted landing tables, every line once; written as a table."""
     land = _landing(spark, root)
     out = _out(spark, "dedupe_line_rows")
-    reports.compact_lines(land.number_lines(), land.pair_lines()).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(out).select("kind", "file_id", "line_no", "line", "loaded_at")
+    lines = reports.compact_lines(land.number_lines(), land.pair_lines())
+    lines.write.partitionBy("kind").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).select("kind", "file_id", "line_no", "line", "loaded_at")
 
 
 def rewrite_pairs_in_k_files(spark: SparkSession, root: str) -> DataFrame:

@@ -49,9 +49,21 @@ SELECT key, CAST(sum(value) AS DOUBLE) / count(*) AS mean FROM pairs GROUP BY ke
 ROUNDED_MEANS_BY_KEY = f"""WITH {PAIR_CTES}
 SELECT key, CAST(printf('%.2f', CAST(sum(value) AS DOUBLE) / count(*)) AS DOUBLE) AS mean FROM pairs GROUP BY key"""
 
-MEANS_BY_KEY_IF_ALL_VALID = f"""WITH {PAIR_CTES}
-SELECT key, CAST(sum(value) AS DOUBLE) / count(*) AS mean FROM pairs
-WHERE NOT EXISTS (SELECT 1 FROM pbad) GROUP BY key"""
+VALUE_COUNTS_BY_KEY = f"""WITH {PAIR_CTES}
+SELECT key, value, count(*) AS cnt FROM pairs GROUP BY key, value"""
+
+KEY_SKEW_REPORT = f"""WITH {PAIR_CTES},
+counts AS (SELECT file_id, key, count(*) AS cnt FROM pairs GROUP BY file_id, key),
+ranked AS (SELECT *, sum(cnt) OVER (PARTITION BY file_id) AS valid_lines,
+                  row_number() OVER (PARTITION BY file_id ORDER BY cnt DESC, key) AS place FROM counts)
+SELECT o.file_id, CAST(coalesce(valid_lines, 0) AS BIGINT) AS valid_lines, key AS top_key,
+       coalesce(cnt, 0) AS top_lines, cnt / valid_lines AS top_share
+FROM source_objects o LEFT JOIN ranked r ON r.file_id = o.file_id AND place = 1 WHERE o.kind = 'pairs'"""
+
+NUMBER_RANGE_REPORT = f"""WITH {NUMBER_CTES}
+SELECT o.file_id, count(n) AS valid_lines, min(n) AS min_value, max(n) AS max_value,
+       count(*) FILTER (n > 4294967296) AS above_2_32
+FROM source_objects o LEFT JOIN nparsed p ON p.file_id = o.file_id WHERE o.kind = 'numbers' GROUP BY o.file_id"""
 
 SUM_COUNT_MEAN_BY_KEY = f"""WITH {PAIR_CTES}
 SELECT key, CAST(sum(value) AS DECIMAL(38,0)) AS total, count(*) AS cnt,

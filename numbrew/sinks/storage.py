@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class OutputExistsError(FileExistsError):
@@ -85,3 +85,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to the shared scratch folder and read back.
+
+    Unlike a cached DataFrame it survives lost executors, and no later query
+    on the same input is answered from it.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

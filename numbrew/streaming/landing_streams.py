@@ -5,14 +5,10 @@ Each job reads them with ``readStream`` and a declared schema, drops repeated
 deliveries of a line, and keeps its progress in a checkpoint folder, so it
 can be stopped and restarted without losing or double counting a line.
 
-De-duplication uses ``dropDuplicatesWithinWatermark`` on (file_id, line_no)
-with ``loaded_at`` as event time.  Copies of a line carry the line's
-``loaded_at``, so a copy arriving within ``dedup_delay`` of the newest load
-time is matched in state, and a copy arriving later is behind the watermark
-and dropped as late.  State therefore holds only the last ``dedup_delay`` of
-line keys instead of every line ever seen.  The one assumption: a line's
-first delivery is never more than ``dedup_delay`` older than the newest load
-time already seen.
+De-duplication keeps the key of every line seen in the stream's state, so a copy
+of any age is recognised and a line may arrive however late.  That state grows
+with the lines; sessions with large streams should keep it on disk by setting
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 
 Outputs written from ``foreachBatch`` go to one folder per batch id with
 overwrite, so replaying a batch after a failure rewrites the same folder:
@@ -32,8 +28,6 @@ from numbrew.functions.primes import is_prime
 from numbrew.sinks import storage
 from numbrew.sources.landing import LINE_SCHEMA, NUMBERS, PAIRS
 
-DEDUP_DELAY = "2 days"
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -43,16 +37,12 @@ class StreamRun:
     checkpoint: str
     output: str
     max_files_per_trigger: int | None = None
-    dedup_delay: str = DEDUP_DELAY
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landing lines as a stream, with the declared line schema.
 
-    Without ``max_files_per_trigger`` every file that has landed goes into
-    the next micro-batch, so the watermark only advances past whole
-    arrivals; a cap makes batches smaller but requires files to land in
-    ``loaded_at`` order.
+    ``max_files_per_trigger`` bounds the size of a micro-batch.
     """
     reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -60,8 +50,8 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def distinct_line_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["file_id", "line_no"])
+def distinct_line_stream(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["file_id", "line_no"])
 
 
 def _batch_dir(base: str, name: str, batch_id: int) -> str:
@@ -78,7 +68,7 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
 def pair_ingest(spark: SparkSession, run: StreamRun) -> None:
     """Parse pair lines into ``<output>/pairs`` (file_id, line_no, key, value)
     and send invalid lines to ``<output>/quarantine`` (file_id, line_no, line)."""
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
+    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
     key, value = pair_key_value(F.col("line"))
     parsed = lines.select(
         "file_id", "line_no", "line", key.alias("key"), value.alias("value"), pair_valid(key, value).alias("valid")
@@ -100,7 +90,7 @@ def pair_ingest(spark: SparkSession, run: StreamRun) -> None:
 def prime_stream(spark: SparkSession, run: StreamRun) -> None:
     """Append each prime line once to ``<output>/primes`` (file_id, line_no, n);
     invalid lines go to ``<output>/quarantine``."""
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
+    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
     parsed = lines.select("file_id", "line_no", "line", unsigned_value(F.col("line")).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +114,7 @@ def mean_stream(spark: SparkSession, run: StreamRun) -> None:
     ``<output>/state/batch_id=<n>``; the newest folder is the current result.
     Invalid lines go to ``<output>/quarantine``.
     """
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
+    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
     key, value = pair_key_value(F.col("line"))
     parsed = lines.select(key.alias("key"), value.alias("value")).where(pair_valid(F.col("key"), F.col("value")))
     sums = parsed.groupBy("key").agg(*limb_sums(F.col("value")), F.count("value").alias("cnt"))
@@ -135,7 +125,7 @@ def mean_stream(spark: SparkSession, run: StreamRun) -> None:
         ).parquet(_batch_dir(run.output, "state", batch_id))
 
     _run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(write_state), run.checkpoint)
-    quarantine = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger), run.dedup_delay)
+    quarantine = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
     bad = quarantine.where(~pair_valid(*pair_key_value(F.col("line")))).select("file_id", "line_no", "line")
     _run_until_caught_up(
         bad.writeStream.format("parquet").option("path", storage.join(run.output, "quarantine")),
@@ -171,11 +161,7 @@ def validation_count_stream(spark: SparkSession, numbers: StreamRun, pairs_sourc
     prs = read_line_stream(spark, pairs_source, numbers.max_files_per_trigger).select(
         F.lit(PAIRS).alias("kind"), "file_id", "line_no", "loaded_at", pair_valid(*pair_key_value(F.col("line"))).alias("valid")
     )
-    lines = (
-        nums.unionByName(prs)
-        .withWatermark("loaded_at", numbers.dedup_delay)
-        .dropDuplicatesWithinWatermark(["kind", "file_id", "line_no"])
-    )
+    lines = nums.unionByName(prs).dropDuplicates(["kind", "file_id", "line_no"])
     counts = lines.groupBy("file_id", "kind").agg(
         F.count_if(F.col("valid")).alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines")
     )

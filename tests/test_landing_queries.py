@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from numbrew.plans import landing_jobs as L
 from numbrew.plans import landing_sql as S
@@ -13,7 +14,9 @@ CHECKS = [
     (L.count_valid_lines, S.COUNT_VALID_LINES),
     (L.mean_job, S.MEANS_BY_KEY),
     (L.rounded_mean_job, S.ROUNDED_MEANS_BY_KEY),
-    (L.mean_job_strict, S.MEANS_BY_KEY_IF_ALL_VALID),
+    (L.value_counts_by_key, S.VALUE_COUNTS_BY_KEY),
+    (L.key_skew_report, S.KEY_SKEW_REPORT),
+    (L.number_range_report, S.NUMBER_RANGE_REPORT),
     (L.head_check, S.HEAD_CHECK),
     (L.parse_number_lines, S.PARSE_NUMBER_LINES),
     (L.invalid_number_lines, S.INVALID_NUMBER_LINES),
@@ -39,7 +42,7 @@ def test_query_matches_sql(spark, data_dir, folder, query, sql):
 def test_mean_job_per_file_matches_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     got = L.mean_job_per_file(spark, root)
-    assert {r["label"] for r in got.select("label").distinct().collect()} <= {
-        f"{n}_num_20240102T030405" for n in range(0, 200000)
-    }
+    valid = {r["file_id"]: r["cnt"] for r in L.sum_count_by_key_per_file(spark, root).groupBy("file_id").agg(F.sum("cnt").alias("cnt")).collect()}
+    for r in got.select("file_id", "label").distinct().collect():
+        assert r["label"] == f"{valid[r['file_id']]}_num_20240102T030405"
     assert_same_rows(spark_rows(got.select("file_id", "key", "mean")), duckdb_rows(root, S.MEANS_PER_FILE))

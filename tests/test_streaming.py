@@ -40,3 +40,19 @@ def test_prime_stream_appends_each_prime_once(spark, out_dir):
     S.prime_stream(spark, run)
     primes = S.read_batches(spark, os.path.join(run.output, "primes"), "file_id bigint, line_no bigint, n bigint")
     assert sorted(tuple(r) for r in primes.collect()) == [(1, 1, 7), (2, 1, 11)]
+
+
+def test_late_lines_and_old_copies_count_once(spark, out_dir):
+    t0 = datetime(2026, 10, 20)
+    src = os.path.join(out_dir, "landing")
+    run = S.StreamRun(src, os.path.join(out_dir, "ckpt"), os.path.join(out_dir, "out"), max_files_per_trigger=1)
+    land(spark, os.path.join(src, "a=1"), [(1, 1, "7", t0)])
+    S.prime_stream(spark, run)
+    # made-up arrivals: one line loaded ten days before the newest, and a copy of the first
+    land(spark, os.path.join(src, "a=2"), [(2, 1, "11", t0 - timedelta(days=10)), (2, 2, "x", t0 - timedelta(days=10))])
+    land(spark, os.path.join(src, "a=3"), [(1, 1, "7", t0), (2, 1, "11", t0 - timedelta(days=10))])
+    S.prime_stream(spark, run)
+    primes = S.read_batches(spark, os.path.join(run.output, "primes"), "file_id bigint, line_no bigint, n bigint")
+    assert sorted(tuple(r) for r in primes.collect()) == [(1, 1, 7), (2, 1, 11)]
+    bad = S.read_batches(spark, os.path.join(run.output, "quarantine"), "file_id bigint, line_no bigint, line string")
+    assert [tuple(r) for r in bad.collect()] == [(2, 2, "x")]
