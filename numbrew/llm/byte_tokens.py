@@ -16,7 +16,7 @@ counts as empty.
 from __future__ import annotations
 
 import base64
-from collections import defaultdict
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Parts and pairs kept in a worker's memory; beyond it the store starts anew.
-KEPT = 100_000
+#: Parts and pairs kept in a worker's memory, and as many that were used before them.
+KEPT = 200_000
 KEPT_CHARS = 64
 
 
@@ -37,23 +37,46 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+class Recent(dict):
+    """A store of bounded size that keeps what was used lately: a full one is put aside, and what is found there returns."""
+
+    def __init__(self, size: int):
+        self.size, self.aside = size, {}
+
+    def __missing__(self, key):
+        value = self.aside.get(key)
+        if value is not None:
+            self.keep(key, value)
+        return value
+
+    def keep(self, key, value) -> None:
+        if len(self) >= self.size:
+            self.aside = dict(self)
+            self.clear()
+        self[key] = value
+
+
 class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         import ahocorasick
 
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.agreed: dict[tuple[int, int], bool] = {}
+        self.halves: dict[int, tuple[int, int]] = {}  # the two entries that an entry is merged from
+        self.agreed = Recent(KEPT)
         self.finder = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            if self.merge(token) == [rank]:  # an entry that merging never reaches can't be in a result
-                self.finder.add_word(token.decode("latin-1"), (len(token), rank))
+            parts = self.merge(token, 2)
+            if len(parts) == 2:
+                self.halves[rank] = parts[0], parts[1]
+            if len(parts) < 3:  # an entry that merging never reaches can't be in a result
+                self.finder.add_word(token.decode("latin-1"), len(token))
         self.finder.make_automaton()
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids by the definition: join the neighbours of lowest rank until none can be joined."""
+    def merge(self, piece: bytes, most: int = 1) -> list[int]:
+        """Ids by the definition: join the neighbours of lowest rank until none can be joined, or ``most`` are left."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > most:
             ranked = [(self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
             rank, i = min(ranked)
             if rank > len(self.ranks):
@@ -62,29 +85,41 @@ class ByteBpe:
         return [self.ranks[p] for p in parts]
 
     def agree(self, left: int, right: int) -> bool:
-        known = self.agreed.get((left, right))
+        """Whether two neighbouring entries stay apart.
+
+        Undoes the merges beside their border, the latest first.  The two
+        entries that met there at any time must not have been next to merge.
+        """
+        known = self.agreed[left, right]
         if known is None:
-            if len(self.agreed) > KEPT:
-                self.agreed.clear()
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.agreed[left, right] = known
+            one, other, before = left, right, len(self.ranks) + 1
+            while True:
+                known = self.ranks.get(self.tokens[one] + self.tokens[other], before) >= before
+                if not known or not (one in self.halves or other in self.halves):
+                    break
+                if one in self.halves and (one > other or other not in self.halves):
+                    one, before = self.halves[one][1], one
+                else:  # of equal merges the left comes first, so the border's own would precede this one
+                    other, before = self.halves[other][0], other + 1
+            self.agreed.keep((left, right), known)
         return known
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        found: dict[int, list[tuple[int, int]]] = defaultdict(list)  # by start, shortest first
-        for end, (length, rank) in self.finder.iter(piece.decode("latin-1")):
-            found[end - length + 1].append((length, rank))
+        options = [0] * len(piece)  # lengths of the entries that start at each place, a bit each
+        for end, length in self.finder.iter(piece.decode("latin-1")):
+            options[end - length + 1] |= 1 << length
         ids: list[int] = []
         starts: list[int] = []
         at = 0
         while at < len(piece):
-            options = found[at]
             # Neighbours that all agree are the one encoding of what lies before, so a position
             # is reached in one way only and none of its entries needs a second try.
-            while options:
-                length, rank = options.pop()
+            while options[at]:
+                length = options[at].bit_length() - 1
+                options[at] ^= 1 << length
+                rank = self.ranks[piece[at : at + length]]
                 if not ids or self.agree(ids[-1], rank):
                     ids.append(rank)
                     starts.append(at)
@@ -110,7 +145,7 @@ def _tokens(path: str) -> dict[int, bytes]:
 def _encoder(path: str):
     import regex
 
-    return ByteBpe(_ranks(path)), regex.compile(SPLIT_PATTERN), {}
+    return ByteBpe(_ranks(path)), regex.compile(SPLIT_PATTERN), Recent(KEPT)
 
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
@@ -120,13 +155,12 @@ def encode_texts(texts: list[str], path: str) -> list[bytes]:
     for text in texts:
         ids = []
         for part in pattern.findall(text):
-            part_ids = known.get(part)
+            part_ids = known[part]
             if part_ids is None:
-                part_ids = np.array(bpe.encode(part.encode()), dtype="<u4").tobytes()
+                found = bpe.encode(part.encode())
+                part_ids = struct.pack(f"<{len(found)}I", *found)
                 if len(part) <= KEPT_CHARS:
-                    if len(known) > KEPT:
-                        known.clear()
-                    known[part] = part_ids
+                    known.keep(part, part_ids)
             ids.append(part_ids)
         out.append(b"".join(ids))
     return out
