@@ -16,8 +16,9 @@ counts as empty.
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +27,10 @@ from pyspark.sql import functions as F
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for ASCII texts, in terms of the faster standard module.
+ASCII_PATTERN = SPLIT_PATTERN.replace(r"^\s\p{L}\p{N}", r"^\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
+#: Texts encoded at a time.
+ROWS = 500
 #: Parts and pairs kept in a worker's memory, and as many that were used before them.
 KEPT = 200_000
 KEPT_CHARS = 64
@@ -38,23 +43,22 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Recent(dict):
-    """A store of bounded size that keeps what was used lately: a full one is put aside, and what is found there returns."""
+    """Results of ``make`` by key, those used lately: a full store is put aside, and what is asked for again returns."""
 
-    def __init__(self, size: int):
-        self.size, self.aside = size, {}
+    def __init__(self, make: Callable):
+        self.make, self.aside = make, {}
 
     def __missing__(self, key):
         value = self.aside.get(key)
-        if value is not None:
-            self.keep(key, value)
+        if value is None:
+            value = self.make(key)
+        if len(key) <= KEPT_CHARS:
+            if len(self) >= KEPT:
+                self.aside = dict(self)
+                self.clear()
+            self[key] = value
         return value
 
-    def keep(self, key, value) -> None:
-        if len(self) >= self.size:
-            self.aside = dict(self)
-            self.clear()
-        self[key] = value
-
 
 class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
@@ -63,7 +67,7 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.halves: dict[int, tuple[int, int]] = {}  # the two entries that an entry is merged from
-        self.agreed = Recent(KEPT)
+        self.agreed = Recent(self.agree)
         self.finder = ahocorasick.Automaton()
         for token, rank in ranks.items():
             parts = self.merge(token, 2)
@@ -84,25 +88,22 @@ class ByteBpe:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
-    def agree(self, left: int, right: int) -> bool:
+    def agree(self, pair: tuple[int, int]) -> bool:
         """Whether two neighbouring entries stay apart.
 
         Undoes the merges beside their border, the latest first.  The two
         entries that met there at any time must not have been next to merge.
         """
-        known = self.agreed[left, right]
-        if known is None:
-            one, other, before = left, right, len(self.ranks) + 1
-            while True:
-                known = self.ranks.get(self.tokens[one] + self.tokens[other], before) >= before
-                if not known or not (one in self.halves or other in self.halves):
-                    break
-                if one in self.halves and (one > other or other not in self.halves):
-                    one, before = self.halves[one][1], one
-                else:  # of equal merges the left comes first, so the border's own would precede this one
-                    other, before = self.halves[other][0], other + 1
-            self.agreed.keep((left, right), known)
-        return known
+        ranks, tokens, halves = self.ranks, self.tokens, self.halves
+        (left, right), before = pair, len(ranks) + 1
+        while ranks.get(tokens[left] + tokens[right], before) >= before:
+            if left in halves and (left > right or right not in halves):
+                left, before = halves[left][1], left
+            elif right in halves:  # of equal merges the left comes first, so the border's own would precede this one
+                right, before = halves[right][0], right + 1
+            else:
+                return True
+        return False
 
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -112,15 +113,15 @@ class ByteBpe:
             options[end - length + 1] |= 1 << length
         ids: list[int] = []
         starts: list[int] = []
-        at = 0
+        at, ranks, agreed = 0, self.ranks, self.agreed
         while at < len(piece):
             # Neighbours that all agree are the one encoding of what lies before, so a position
             # is reached in one way only and none of its entries needs a second try.
             while options[at]:
                 length = options[at].bit_length() - 1
                 options[at] ^= 1 << length
-                rank = self.ranks[piece[at : at + length]]
-                if not ids or self.agree(ids[-1], rank):
+                rank = ranks[piece[at : at + length]]
+                if not ids or agreed[ids[-1], rank]:
                     ids.append(rank)
                     starts.append(at)
                     at += length
@@ -145,45 +146,56 @@ def _tokens(path: str) -> dict[int, bytes]:
 def _encoder(path: str):
     import regex
 
-    return ByteBpe(_ranks(path)), regex.compile(SPLIT_PATTERN), Recent(KEPT)
+    bpe = ByteBpe(_ranks(path))
+
+    def part_ids(part: str) -> bytes:
+        ids = bpe.encode(part.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    return regex.compile(SPLIT_PATTERN), re.compile(ASCII_PATTERN, re.ASCII), Recent(part_ids)
 
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit integers."""
-    bpe, pattern, known = _encoder(path)
-    out = []
-    for text in texts:
-        ids = []
-        for part in pattern.findall(text):
-            part_ids = known[part]
-            if part_ids is None:
-                found = bpe.encode(part.encode())
-                part_ids = struct.pack(f"<{len(found)}I", *found)
-                if len(part) <= KEPT_CHARS:
-                    known.keep(part, part_ids)
-            ids.append(part_ids)
-        out.append(b"".join(ids))
-    return out
+    pattern, ascii_pattern, ids = _encoder(path)
+    parts = ((ascii_pattern if text.isascii() else pattern).findall(text) for text in texts)
+    return [b"".join(map(ids.__getitem__, found)) for found in parts]
 
 
-def byte_token_ids(path: str):
-    """A column function: text to ids, as binary of little-endian unsigned 32-bit integers."""
+def decode_ids(ids: Iterable[bytes], path: str) -> list[bytes]:
+    """The bytes that ids, as ``encode_texts`` gives them, stand for."""
+    token = _tokens(path).__getitem__
+    return [b"".join(map(token, np.frombuffer(x, dtype="<u4").tolist())) for x in ids]
 
+
+def _by_batch(convert: Callable, path: str):
     @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series(encode_texts(texts.tolist(), path), dtype=object)
+    def convert_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in batches:
+            for i in range(0, len(rows), ROWS):
+                yield pd.Series(convert(rows.iloc[i : i + ROWS].tolist(), path), dtype=object)
 
-    return encode
+    return convert_all
+
+
+def byte_token_ids(path: str):
+    """A column function: text to ids, as binary of little-endian unsigned 32-bit integers."""
+    return _by_batch(encode_texts, path)
 
 
 def decoded_bytes(path: str):
     """A column function: ids as ``byte_token_ids`` gives them to the bytes of the text."""
+    return _by_batch(decode_ids, path)
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _tokens(path).__getitem__
-        for ids in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(x, dtype="<u4").tolist())) for x in ids], dtype=object)
 
-    return decode
+def round_trip(path: str):
+    """A column function: text to its ``ids`` and the bytes that these are ``decoded`` to, by one worker."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            for i in range(0, len(texts), ROWS):
+                ids = encode_texts(texts.iloc[i : i + ROWS].tolist(), path)
+                yield pd.DataFrame({"ids": ids, "decoded": decode_ids(ids, path)}, dtype=object)
+
+    return there_and_back

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numbrew.llm.byte_tokens import byte_token_ids, decoded_bytes
+from numbrew.llm.byte_tokens import round_trip
 from numbrew.llm.cotraining import LEAST_SCORE, quality_scores
 from numbrew.llm.exact_dedup import exact_copies
 from numbrew.llm.line_dedup import without_repeated_lines
@@ -105,11 +105,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes every document as byte-level BPE ids and decodes them again."""
-    path = _tokenizer(BYTE_RANKS)
-    ids = _table(spark, folder, "documents").select("doc_id", byte_token_ids(path)(text_or_empty("text")).alias("ids"))
-    return ids.select("doc_id", "ids", decoded_bytes(path)("ids").alias("decoded")).select(
+    both = round_trip(_tokenizer(BYTE_RANKS))(text_or_empty("text"))
+    return _table(spark, folder, "documents").select("doc_id", both.alias("both")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("both.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
