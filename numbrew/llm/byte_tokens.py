@@ -25,15 +25,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from numbrew.llm.recent import Recent
+
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same for ASCII texts, in terms of the faster standard module.
 ASCII_PATTERN = SPLIT_PATTERN.replace(r"^\s\p{L}\p{N}", r"^\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
 #: Texts encoded at a time.
 ROWS = 500
-#: Parts and pairs kept in a worker's memory, and as many that were used before them.
-KEPT = 200_000
-KEPT_CHARS = 64
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -42,24 +41,6 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class Recent(dict):
-    """Results of ``make`` by key, those used lately: a full store is put aside, and what is asked for again returns."""
-
-    def __init__(self, make: Callable):
-        self.make, self.aside = make, {}
-
-    def __missing__(self, key):
-        value = self.aside.get(key)
-        if value is None:
-            value = self.make(key)
-        if len(key) <= KEPT_CHARS:
-            if len(self) >= KEPT:
-                self.aside = dict(self)
-                self.clear()
-            self[key] = value
-        return value
-
-
 class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         import ahocorasick

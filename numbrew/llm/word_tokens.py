@@ -1,54 +1,60 @@
 """Token ids of whole texts from a lower-casing word tokenizer file.
 
 The tokenizer treats white space as a word boundary only, so a text's ids are
-the ids of its space-separated parts in order.  Each part is encoded once by
-the ``tokenizers`` library and kept; repeated words cost one lookup.
+the ids of its space-separated parts in order, and those of an ASCII part are
+the ids of its words.  Each is encoded once by the ``tokenizers`` library and
+kept; repeated ones cost one lookup.
 """
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-#: Parts kept in a worker's memory; beyond it the store starts anew.  Results don't depend on it.
-KEPT_PARTS = 400_000
-#: Longer parts are encoded each time they occur.
-KEPT_CHARS = 64
+from numbrew.llm.recent import Recent
+
+#: What the tokenizer encodes separately, for lower-case ASCII texts.
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+#: Texts encoded at a time.
+ROWS = 500
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str):
+def _part_ids(path: str) -> Recent:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {"": b""}
+
+    def encode(text: str) -> bytes:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    model = tokenizer.model
+
+    def encode_word(word: str) -> bytes:
+        if not word.isprintable():
+            return encode(word)
+        ids = [token.id for token in model.tokenize(word)]  # nothing is left to normalise or split
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    words = Recent(encode_word)
+
+    def encode_part(part: str) -> bytes:
+        return b"".join(map(words.__getitem__, _ASCII_WORDS.findall(part.lower()))) if part.isascii() else encode(part)
+
+    return Recent(encode_part)
 
 
 def encode_parts(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit integers."""
-    tokenizer, known = _tokenizer(path)
-    out = []
-    for text in texts:
-        parts = text.replace("\n", " ").split(" ")
-        try:
-            out.append(b"".join([known[p] for p in parts]))
-            continue
-        except KeyError:
-            pass
-        new = list({p for p in parts if p not in known})
-        ids = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: np.array(e.ids, dtype="<u4").tobytes() for p, e in zip(new, ids, strict=True)}
-        out.append(b"".join([known[p] if p in known else fresh[p] for p in parts]))
-        if len(known) > KEPT_PARTS:
-            known.clear()
-            known[""] = b""
-        known.update((p, x) for p, x in fresh.items() if len(p) <= KEPT_CHARS)
-    return out
+    ids = _part_ids(path).__getitem__
+    return [b"".join(map(ids, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 def word_token_ids(path: str):
@@ -57,6 +63,7 @@ def word_token_ids(path: str):
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(encode_parts(texts.tolist(), path), dtype=object)
+            for i in range(0, len(texts), ROWS):
+                yield pd.Series(encode_parts(texts.iloc[i : i + ROWS].tolist(), path), dtype=object)
 
     return encode
