@@ -29,8 +29,12 @@ from numbrew.llm.recent import Recent
 
 #: Splits a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The same for ASCII texts, in terms of the faster standard module.
-ASCII_PATTERN = SPLIT_PATTERN.replace(r"^\s\p{L}\p{N}", r"^\sA-Za-z0-9").replace(r"\p{L}", "[A-Za-z]").replace(r"\p{N}", "[0-9]")
+#: The same for Latin texts, in terms of the faster standard module.
+LATIN_PATTERN = (
+    SPLIT_PATTERN.replace(r"^\s\p{L}\p{N}", r"^\sA-Za-zªµºÀ-ÖØ-öø-ſ0-9²³¹¼-¾").replace(r"\p{L}", "[A-Za-zªµºÀ-ÖØ-öø-ſ]").replace(r"\p{N}", "[0-9²³¹¼-¾]")
+)
+#: Texts that it splits alike: white space is the plain one.
+LATIN = re.compile(r"[\t\n\r\x20-\x7e¡-ſ]*")
 #: Texts encoded at a time.
 ROWS = 500
 
@@ -49,14 +53,22 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.halves: dict[int, tuple[int, int]] = {}  # the two entries that an entry is merged from
         self.agreed = Recent(self.agree)
-        self.finder = ahocorasick.Automaton()
+        reached = set()  # an entry that merging never reaches can't be in a result
         for token, rank in ranks.items():
             parts = self.merge(token, 2)
             if len(parts) == 2:
                 self.halves[rank] = parts[0], parts[1]
-            if len(parts) < 3:  # an entry that merging never reaches can't be in a result
-                self.finder.add_word(token.decode("latin-1"), len(token))
+            if len(parts) < 3:
+                reached.add(token)
+        self.finder = ahocorasick.Automaton()
+        self.shorter: dict[int, int] = {}  # the longest entry that an entry begins with
+        for token in reached:
+            self.finder.add_word(token.decode("latin-1"), ranks[token])
+            prefix = next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in reached), None)
+            if prefix:
+                self.shorter[ranks[token]] = ranks[prefix]
         self.finder.make_automaton()
+        self.most = max(map(len, reached), default=1)
 
     def merge(self, piece: bytes, most: int = 1) -> list[int]:
         """Ids by the definition: join the neighbours of lowest rank until none can be joined, or ``most`` are left."""
@@ -89,27 +101,20 @@ class ByteBpe:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        options = [0] * len(piece)  # lengths of the entries that start at each place, a bit each
-        for end, length in self.finder.iter(piece.decode("latin-1")):
-            options[end - length + 1] |= 1 << length
+        text, longest, shorter, agreed, tokens = piece.decode("latin-1"), self.finder.iter_long, self.shorter, self.agreed, self.tokens
         ids: list[int] = []
-        starts: list[int] = []
-        at, ranks, agreed = 0, self.ranks, self.agreed
+        at, most = 0, self.most
         while at < len(piece):
             # Neighbours that all agree are the one encoding of what lies before, so a position
             # is reached in one way only and none of its entries needs a second try.
-            while options[at]:
-                length = options[at].bit_length() - 1
-                options[at] ^= 1 << length
-                rank = ranks[piece[at : at + length]]
-                if not ids or agreed[ids[-1], rank]:
-                    ids.append(rank)
-                    starts.append(at)
-                    at += length
-                    break
-            else:
-                ids.pop()
-                at = starts.pop()
+            rank = next(longest(text[at : at + most]))[1]
+            while rank is None or ids and not agreed[ids[-1], rank]:
+                if rank is None:  # step back
+                    rank = ids.pop()
+                    at -= len(tokens[rank])
+                rank = shorter.get(rank)
+            ids.append(rank)
+            at += len(tokens[rank])
         return ids
 
 
@@ -133,13 +138,13 @@ def _encoder(path: str):
         ids = bpe.encode(part.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return regex.compile(SPLIT_PATTERN), re.compile(ASCII_PATTERN, re.ASCII), Recent(part_ids)
+    return regex.compile(SPLIT_PATTERN), re.compile(LATIN_PATTERN), Recent(part_ids)
 
 
 def encode_texts(texts: list[str], path: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit integers."""
-    pattern, ascii_pattern, ids = _encoder(path)
-    parts = ((ascii_pattern if text.isascii() else pattern).findall(text) for text in texts)
+    pattern, latin_pattern, ids = _encoder(path)
+    parts = ((latin_pattern if LATIN.fullmatch(text) else pattern).findall(text) for text in texts)
     return [b"".join(map(ids.__getitem__, found)) for found in parts]
 
 
