@@ -44,6 +44,12 @@ def _words(text: str) -> Column:
     return F.expr(f"IF({bare} = '', array(), transform(split({bare}, {_SPACE_RUN}), w -> xxhash64(w)))")
 
 
+def _without(text: Column, characters: str) -> Column:
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(""))
+    return text
+
+
 def _repeated_words(windows: str) -> Column:
     """How many words lie in a 5-word window that occurs twice or more; ``windows`` holds their hashes in order."""
     in_order = f"sort_array(transform({windows}, (h, i) -> struct(h, i)))"
@@ -61,13 +67,13 @@ def text_counts(docs: DataFrame) -> DataFrame:
     # \\n-split lines that hold a word
     lines = F.expr("filter(split(text, '\\n'), line -> line RLIKE '[^\\\\x20\\\\x09-\\\\x0D]')")
     parts = text.select("doc_id", "text", _words("text").alias("words"), lines.alias("lines"))
-    window = "transform(sequence(1, size(words) - 4), i -> xxhash64(slice(words, i, 5)))"
+    window = "transform(slice(words, 1, size(words) - 4), (w, i) -> xxhash64(w, words[i + 1], words[i + 2], words[i + 3], words[i + 4]))"
     counted = parts.select(
         "doc_id",
         "words",
         F.size("words").cast("long").alias("n_words"),
-        F.expr(f"length(translate(text, {_SPACES}, ''))").cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        F.length(_without(F.col("text"), " \t\n\v\f\r")).cast("long").alias("word_chars"),
+        (F.octet_length("text") - F.octet_length(_without(F.col("text"), "#*$%&|<>"))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr(f"IF(size(words) < 5, array(), {window})").alias("windows"),
     )
@@ -76,7 +82,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 def _slots(rows: DataFrame, *keep: str) -> DataFrame:
     """A row with its ``slot`` for every word and every pair of neighbouring words in ``words``; a null slot if there are none."""
-    pairs = "IF(size(words) < 2, array(), transform(sequence(1, size(words) - 1), i -> xxhash64(slice(words, i, 2))))"
+    pairs = "IF(size(words) < 2, array(), transform(slice(words, 1, size(words) - 1), (w, i) -> xxhash64(w, words[i + 1])))"
     grams = F.explode_outer(F.expr(f"concat(words, {pairs})"))
     return rows.select(*keep, grams.alias("gram")).select(*keep, F.pmod("gram", F.lit(N_SLOTS)).alias("slot"))
 
@@ -102,8 +108,6 @@ def judged(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     rows = text_counts(docs).withColumn("row", F.monotonically_increasing_id())
     scored = _slots(rows, "row", "doc_id", *counts).join(ratios, "slot", "left")
-    total = scored.groupBy("row").agg(
-        F.first("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in counts], F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score")
-    )
+    total = scored.groupBy("row", "doc_id", *counts).agg(F.coalesce(F.avg("ratio"), F.lit(0.0)).alias("score"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return total.drop("row").withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
