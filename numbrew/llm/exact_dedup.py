@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from numbrew.llm.hash_filter import HashFilter
 from numbrew.llm.tables import stored, text_or_empty
 
+
 def _digest(text_col: str) -> Column:
     return F.unhex(F.sha2(text_or_empty(text_col), 256))
 
@@ -40,7 +41,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     suspects = tested.where("suspect").select("doc_id", "digest")
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    repeated = suspects.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest")
+    # Read from a table, the groups leave Spark free to split a group that holds many rows over tasks.
+    repeated = suspects.join(stored(groups, "copy-groups"), "digest").select("doc_id", "keep_id", "group_size", "digest")
     return single.unionByName(repeated).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
