@@ -1,9 +1,9 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 The bytes of a text are mapped to Latin-1 characters, over which an
-Aho-Corasick automaton finds every vocabulary entry at every position.  The
-encoder takes the longest entry that agrees with the one before and steps back
-where none does.  Two neighbours agree when merging their joined bytes gives
+Aho-Corasick automaton finds the longest vocabulary entry at a position.  The
+encoder takes it, or the longest of its beginnings that agrees with the entry
+before, and steps back where none does.  Two neighbours agree when merging their joined bytes gives
 just these two; a sequence whose neighbours all agree is the one that applying
 the merges by rank produces.  Agreement is worked out once per pair and kept.
 No entry is tried twice at a position, so the work is linear in the text, also
