@@ -1,14 +1,14 @@
-"""Removal of runs of lines that stand earlier in the corpus, found by winnowing.
+"""Removal of runs of lines that stand earlier in the corpus.
 
-Every three neighbouring lines have a hash.  Of every two such hashes in a row
-the smaller is a fingerprint, so any run of four lines that two places share
-has a fingerprint in common, and many of three lines do.  Each fingerprint is
-joined with its first occurrence, in order of document id and line; the match
-is extended both ways, and the later run is deleted.  A line is deleted only if
-an equal one stands earlier, so one copy of everything remains.
+A run counts if it has three lines, or 50 words in one or two lines.  Every such
+run has a hash, and all its occurrences but the first, in order of document id
+and line, are deleted.  Longer runs consist of these, so every repeated run is
+deleted whole, wherever its parts stand first.  A line is deleted only if an
+equal one stands earlier, so one copy of everything remains.  Shorter repeats,
+such as a heading, stay.
 
-A fingerprint that fills a large part of the corpus costs one row for each
-place, never pairs of places.
+A run that fills a large part of the corpus costs one row for each place, never
+pairs of places.
 
 Lines are compared without white space at their ends; blank lines belong to no
 run and stay.  Defined results: a null text stays null and has no lines; ids
@@ -18,7 +18,6 @@ columns pass through, whatever their names.  An empty table stays empty.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,89 +28,57 @@ from pyspark.sql import functions as F
 
 from numbrew.llm.tables import stored
 
-#: Lines that a repeated run has at least.
+#: Lines that a repeated run has at least, if it has fewer words than the next number.
 MIN_RUN = 3
-#: Hashes in a row of which the smallest is a fingerprint.
-WINDOW = 2
+MIN_WORDS = 50
 
 
-def _line_hashes(text: str | None) -> tuple[list[int], np.ndarray]:
-    """Places of the lines that aren't blank, and their hashes."""
-    lines = [(i, line.strip()) for i, line in enumerate((text or "").split("\n"))]
-    lines = [(i, line) for i, line in lines if line]
-    return [i for i, _ in lines], np.array([xxhash.xxh3_64_intdigest(x) >> 1 for _, x in lines], dtype=np.int64)
+def _lines(text: str | None) -> list[tuple[int, str]]:
+    """The lines that aren't blank, without white space at their ends, and their places."""
+    lines = ((i, line.strip()) for i, line in enumerate((text or "").split("\n")))
+    return [(i, line) for i, line in lines if line]
 
 
-def fingerprints(hashes: np.ndarray, run: int, window: int = WINDOW) -> list[tuple[int, int]]:
-    """Hash and place of the runs of ``run`` lines that have the smallest hash in a window; of equal ones the first."""
-    if len(hashes) < run:
-        return []
-    runs = np.zeros(len(hashes) - run + 1, dtype=np.int64)
-    for i in range(run):
-        runs = (runs ^ hashes[i : len(runs) + i]) * 0x27D4EB2F165667C5
+def run_hashes(text: str | None, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
+    """Hash, first line and number of lines of every run of ``min_run`` lines, and of each shorter one of ``min_words`` words."""
+    lines = [line for _, line in _lines(text)]
+    hashes = np.array([xxhash.xxh3_64_intdigest(x) >> 1 for x in lines], dtype=np.int64)
+    words = np.concatenate([[0], np.cumsum([len(x.split()) for x in lines], dtype=np.int64)])
+    found, runs = [], np.zeros(len(lines), dtype=np.int64)
+    for n in range(1, min(min_run, len(lines)) + 1):
+        runs = (runs[: len(lines) - n + 1] ^ hashes[n - 1 :]) * 0x27D4EB2F165667C5
         runs ^= runs >> 31
-    views = np.lib.stride_tricks.sliding_window_view(runs, min(window, len(runs)))
-    places = np.unique(views.argmin(axis=1) + np.arange(len(views)))
-    return list(zip(runs[places].tolist(), places.tolist(), strict=True))
-
-
-def repeated_places(own: np.ndarray, first: np.ndarray, matches: list[tuple[int, int]], min_run: int) -> set[int]:
-    """Places in ``own`` within a run that equals one of ``first``, around the ``matches`` of two places."""
-    found: set[int] = set()
-    done: dict[int, int] = defaultdict(int)  # by the distance of the places: how far runs were followed
-    for at, there in sorted(matches):
-        if at < done[at - there]:
-            continue
-        start, end = 0, 1
-        while start < min(at, there) and own[at - start - 1] == first[there - start - 1]:
-            start += 1
-        while at + end < len(own) and there + end < len(first) and own[at + end] == first[there + end]:
-            end += 1
-        done[at - there] = at + end
-        if start + end >= min_run:
-            found.update(range(at - start, at + end))
+        places = np.arange(len(runs)) if n == min_run else np.flatnonzero(words[n:] - words[:-n] >= min_words)
+        found += zip(runs[places].tolist(), places.tolist(), [n] * len(places), strict=True)
     return found
 
 
-def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """``doc_id`` and the ``lines`` (from 0) that belong to repeated runs, for documents that have any."""
+def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id`` and the ``places`` (from 0, blank lines not counted) of lines in repeated runs, for documents that have any."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            hashes = [_line_hashes(text)[1] for text in rows.text]
-            marks = [[{"mark": m, "place": p} for m, p in fingerprints(h, min_run)] for h in hashes]
-            yield pd.DataFrame({"doc_id": rows.doc_id, "hashes": hashes, "marks": marks})
+            runs = [[{"mark": m, "place": p, "n": n} for m, p, n in run_hashes(text, min_run, min_words)] for text in rows.text]
+            yield pd.DataFrame({"doc_id": rows.doc_id, "runs": runs})
 
     plain = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-    hashed = stored(plain.mapInPandas(scan, "doc_id long, hashes array<long>, marks array<struct<mark:long,place:int>>").dropDuplicates(["doc_id"]), "line-hashes")
-    marks = hashed.select("doc_id", F.inline("marks"))
-    first = marks.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    first = stored(first.select("mark", F.col("first.doc_id").alias("first_id"), F.col("first.place").alias("first_place")), "first-lines")
-    later = marks.join(first, "mark").where("doc_id <> first_id OR place <> first_place")
-    matches = later.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("place", "first_place")).alias("matches"))
-    lines = hashed.select("doc_id", "hashes")
-    matches = stored(matches, "line-matches").join(lines, "doc_id").join(lines.toDF("first_id", "first_hashes"), "first_id")
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = []
-            for doc_id, own, first, pairs in zip(rows.doc_id, rows.hashes, rows.first_hashes, rows.matches, strict=True):
-                places = repeated_places(own, first, [(x["place"], x["first_place"]) for x in pairs], min_run)
-                found.append((doc_id, sorted(places)))
-            yield pd.DataFrame([x for x in found if x[1]], columns=["doc_id", "places"])
-
-    runs = matches.select("doc_id", "hashes", "first_hashes", "matches").mapInPandas(extend, "doc_id long, places array<int>")
-    return runs.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"))
+    hashed = plain.mapInPandas(scan, "doc_id long, runs array<struct<mark:long,place:int,n:int>>").dropDuplicates(["doc_id"])
+    runs = stored(hashed.select("doc_id", F.inline("runs")), "line-runs")
+    first = runs.groupBy("mark").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    first = stored(first.select("mark", "first"), "first-lines")
+    later = runs.join(first, "mark").where("doc_id <> first.doc_id OR place <> first.place")
+    places = later.select("doc_id", F.explode(F.expr("sequence(place, place + n - 1)")).alias("place"))
+    return places.groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("places"))
 
 
-def without_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with the repeated runs deleted from ``text``, and ``n_deleted_lines``."""
-    runs = repeated_lines(docs, min_run).toDF("__doc", "__places")
+    runs = repeated_lines(docs, min_run, min_words).toDF("__doc", "__places")
 
     def cut(text: str | None, places: object) -> str | None:
         if text is None or places is None:
             return text
-        lines, kept = text.split("\n"), _line_hashes(text)[0]
+        lines, kept = text.split("\n"), [i for i, _ in _lines(text)]
         gone = {kept[i] for i in places}
         return "\n".join(line for i, line in enumerate(lines) if i not in gone)
 
