@@ -43,6 +43,8 @@ N_HASHES = 128
 N_ORDERS = 16
 #: Places looked back in each order.
 NEIGHBOURS = 3
+#: Rows that a partition of the orders has at least, as neighbours in different ones aren't compared.
+PARTITION_ROWS = 4096
 #: Hubs of a component, each the best of its share of the classes.
 N_HUBS = 4
 #: Four standard errors of a similarity of 0.8 estimated from 128 hashes.
@@ -91,6 +93,7 @@ def _neighbours(classes: DataFrame, least: float) -> DataFrame:
     turned = F.expr(f"concat(substring(signature, `order` * {step} + 1), substring(signature, 1, `order` * {step}))")
     ordered = crowded.select("order", "lead", turned.alias("signature"), "doc_id")
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(parts, crowded.count() // PARTITION_ROWS))
     ordered = ordered.repartitionByRange(parts, "order", "lead", "signature", "doc_id")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
