@@ -24,8 +24,6 @@ from numbrew.llm.tables import stored, text_or_empty
 
 #: Slots that n-grams are hashed to; a table of this many rows at most is broadcast.
 N_SLOTS = 1 << 17
-#: Trusted documents that the target is estimated from, at most; their ids are broadcast.
-MAX_TRUSTED = 20_000
 #: Occurrences added to both sides of a ratio, so that rare n-grams say little.
 PRIOR = 10.0
 #: Documents with a lower mean log ratio are not kept.
@@ -89,10 +87,9 @@ def _slots(rows: DataFrame, *keep: str) -> DataFrame:
 
 def slot_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``slot`` and ``ratio``: how much likelier an n-gram of the slot is in trusted documents, as a logarithm."""
-    some = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED)
-    some = F.broadcast(some.select("doc_id", F.lit(1).alias("trusted")))
-    words = docs.select("doc_id", text_or_empty("text").alias("text")).select("doc_id", _words("text").alias("words"))
-    counts = _slots(words.join(some, "doc_id", "left"), "trusted").where("slot IS NOT NULL").groupBy("slot")
+    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().select("doc_id", F.lit(1).alias("trusted"))
+    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(known, "doc_id", "left")
+    counts = _slots(texts.select("trusted", _words("text").alias("words")), "trusted").where("slot IS NOT NULL").groupBy("slot")
     counts = stored(counts.agg(F.count("*").alias("raw"), F.count("trusted").alias("target")), "ngram-counts")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
     share = (total.target or 0) / max(1, total.raw or 0)
