@@ -3,10 +3,10 @@
 A document longer than a sequence is cut into full pieces and a rest; no other
 document is cut.  Only the number of pieces of each length matters for the
 packing, so the search runs on a histogram with at most ``capacity`` entries,
-however large the corpus is.  It takes the largest length left, enumerates
-fillings of the rest of its sequence, prunes those that cannot waste less than
-the best found so far (the best-fit filling to begin with), and repeats the
-winner while its lengths last.  Spark then deals the pieces to the places so
+however large the corpus is.  It takes the largest length left, fills the rest
+of its sequence with the least possible waste, and repeats that filling while
+its lengths last.  Best fit and a short search find most fillings without waste;
+where they leave some, all sums of the lengths left are looked at.  Spark then deals the pieces to the places so
 planned: each piece takes the place of its rank among the pieces of its length.
 
 Defined results: a null or empty text is one piece holding the end token only.
@@ -65,12 +65,29 @@ def _best_fit(room: int, counts: np.ndarray) -> list[int]:
     return chosen
 
 
+def _fullest(room: int, counts: np.ndarray) -> list[int]:
+    """The filling of ``room`` with the largest sum of all, with long pieces rather than short ones."""
+    within, sums, steps = (1 << (room + 1)) - 1, 1, []  # bit n is set if some pieces sum to n
+    for x in np.flatnonzero(counts[: room + 1]).tolist():
+        left, times = min(int(counts[x]), room // x), 1
+        while left:
+            times = min(times, left)
+            steps.append((x, times, sums))
+            sums |= sums << (x * times) & within
+            left, times = left - times, times * 2
+    total, chosen = sums.bit_length() - 1, []
+    for x, times, before in reversed(steps):
+        if total >= x * times and before >> (total - x * times) & 1:
+            chosen += [x] * times
+            total -= x * times
+    return chosen
+
+
 def _complete(room: int, counts: np.ndarray) -> list[int]:
-    """The least wasteful filling of ``room`` found by branch and bound.
+    """The least wasteful filling of ``room``.
 
     Branches on the largest one and then the largest two added documents, each
-    completed by best fit.  A branch ends as soon as nothing can beat the
-    incumbent: no filling wastes less than zero.
+    completed by best fit.  If none of these fills the room, all sums are tried.
     """
     best = _best_fit(room, counts)
     waste = room - sum(best)
@@ -100,8 +117,9 @@ def _complete(room: int, counts: np.ndarray) -> list[int]:
             if room - sum(filling) < waste:
                 best, waste = filling, room - sum(filling)
         if waste == 0:
-            break
-    return best
+            return best
+    fullest = _fullest(room, counts)
+    return fullest if sum(fullest) > sum(best) else best
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
