@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from numbrew.llm.byte_tokens import round_trip
 from numbrew.llm.cotraining import LEAST_SCORE, quality_scores
 from numbrew.llm.exact_dedup import exact_copies
+from numbrew.llm.licenses import license_scan, name_summary
 from numbrew.llm.line_dedup import without_repeated_lines
 from numbrew.llm.near_dedup import near_duplicates
 from numbrew.llm.packing import document_pieces, pack
 from numbrew.llm.passage_dedup import repeated_passages
 from numbrew.llm.personal_data import BASE_KINDS, personal_spans
 from numbrew.llm.quality_rules import judged
+from numbrew.llm.source_audit import source_divergence
 from numbrew.llm.tables import text_or_empty
 from numbrew.llm.warc import read_records, write_archives
 from numbrew.sinks.storage import scratch_dir
@@ -112,3 +114,13 @@ def byte_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("both.ids", 256).alias("ids_sha256"),
         F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices in every document."""
+    return name_summary(license_scan(_table(spark, folder, "documents")))
