@@ -53,9 +53,12 @@ def periodic_runs(names: np.ndarray, least_words: int = LEAST_WORDS, least_perio
         if len(near):
             found += _progressions(places[near], distance[near], size, least_words, least_periods)
         # Number the stretches that occur again, then join each to the one that follows it.
-        repeated = np.append(again, False) | np.insert(again, 0, False)
+        group, repeated = np.zeros(len(places), dtype=np.int64), np.zeros(len(places), dtype=bool)
+        np.cumsum(~again, out=group[1:])
+        repeated[1:] = again
+        repeated[:-1] |= again
         number = np.full(n + size, -1)
-        number[places[repeated]] = np.insert(np.cumsum(~again), 0, 0)[repeated]
+        number[places[repeated]] = group[repeated]
         places = np.flatnonzero((number[:n] >= 0) & (number[size:] >= 0))
         names = number[places] * n + number[places + size]
         size *= 2
