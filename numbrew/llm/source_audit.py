@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,16 @@ def terms(text: str) -> list[bytes]:
     return text.encode().translate(_TERM_BYTES).split()
 
 
+def _strings(utf8: list[bytes]) -> pa.Array:
+    return pa.array(utf8, pa.binary()).cast(pa.string())
+
+
+def _batch(**columns) -> pa.RecordBatch:
+    """A record batch; a text stands for a column that repeats it."""
+    rows = next(len(column) for column in columns.values() if not isinstance(column, str))
+    return pa.RecordBatch.from_pydict({k: pa.repeat(v, rows) if isinstance(v, str) else v for k, v in columns.items()})
+
+
 def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*[text_or_empty(name).alias(name) for name in ("lang", "source", "text")])
 
@@ -65,22 +76,22 @@ def _documents(docs: DataFrame) -> DataFrame:
 def kept_terms(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """``lang`` and ``term`` for the terms that stand in ``least_docs`` documents of the language."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: defaultdict[str, Counter] = defaultdict(Counter)
 
-        def counted() -> pd.DataFrame:
-            rows = [(lang, term.decode(), n) for lang, found in seen.items() for term, n in found.items()]
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, found in seen.items():
+                yield _batch(lang=lang, term=_strings(list(found)), docs=pa.array(found.values(), pa.int64()))
             seen.clear()
-            return pd.DataFrame(rows, columns=["lang", "term", "docs"])
 
         for rows in batches:
-            for lang, text in zip(rows.lang, rows.text):
+            for lang, text in zip(*(column.to_pylist() for column in rows.columns)):
                 seen[lang].update(set(terms(text)))
-                if len(seen[lang]) > HELD_TERMS:
-                    yield counted()
-        yield counted()
+            if sum(map(len, seen.values())) > HELD_TERMS:
+                yield from counted()
+        yield from counted()
 
-    counts = _documents(docs).select("lang", "text").mapInPandas(count, "lang string, term string, docs long")
+    counts = _documents(docs).select("lang", "text").mapInArrow(count, "lang string, term string, docs long")
     return counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).select("lang", "term")
 
 
@@ -139,28 +150,29 @@ def term_counts(docs: DataFrame, vocabulary: DataFrame, pass_bytes: int = PASS_B
         for lang, start, base in group:
             known[lang].append((base, arcs[lang, start]))
         texts = _documents(docs).where(F.col("lang").isin(list(known)))
-        counts = counts.unionByName(texts.mapInPandas(_recount(spark.sparkContext.broadcast(dict(known))), schema))
+        counts = counts.unionByName(texts.mapInArrow(_recount(spark.sparkContext.broadcast(dict(known))), schema))
     return counts.groupBy("lang", "source", "ordinal", "term").agg(F.sum("count").alias("count"))
 
 
 def _recount(known):
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata = {lang: [(base, np.frombuffer(arcs, dtype=ARC)) for base, arcs in parts] for lang, parts in known.value.items()}
         seen: defaultdict[tuple[str, str], Counter] = defaultdict(Counter)
 
-        def counted() -> Iterator[pd.DataFrame]:
+        def counted() -> Iterator[pa.RecordBatch]:
             for (lang, source), found in seen.items():
-                words, n = list(found), np.fromiter(found.values(), np.int64, len(found))
+                words, counts = list(found), pa.array(found.values(), pa.int64())
                 for base, arcs in automata[lang]:
                     places = ordinals(arcs, words)
                     kept = np.flatnonzero(places >= 0)
-                    if len(kept):
-                        columns = {"ordinal": base + places[kept], "term": [words[i].decode() for i in kept], "count": n[kept]}
-                        yield pd.DataFrame({"lang": lang, "source": source} | columns)
+                    yield _batch(
+                        lang=lang, source=source, ordinal=pa.array(base + places[kept]),
+                        term=_strings([words[i] for i in kept.tolist()]), count=counts.take(pa.array(kept)),
+                    )
             seen.clear()
 
         for rows in batches:
-            for lang, source, text in zip(rows.lang, rows.source, rows.text):
+            for lang, source, text in zip(*(column.to_pylist() for column in rows.columns)):
                 seen[lang, source].update(terms(text))
             if sum(map(len, seen.values())) > HELD_TERMS:
                 yield from counted()
