@@ -15,12 +15,18 @@ from pyspark.sql import functions as F
 from numbrew.functions.exact import LIMB_COLUMNS, combined_total, exact_mean, limb_sums, round_half_even_2
 from numbrew.functions.hashing import bernoulli
 from numbrew.functions.parsing import pair_key_value, pair_valid
+from numbrew.operators.copies import aggregate_once
 from numbrew.operators.lines import distinct_lines
 
 
 def sum_count_by_key(pairs: DataFrame, by: Sequence[str] = ("key",)) -> DataFrame:
-    """Exact total (DECIMAL(38,0)) and count of ``value`` per group."""
-    agg = pairs.groupBy(*by).agg(*limb_sums(F.col("value")), F.count(F.lit(1)).alias("cnt"))
+    """Exact total (DECIMAL(38,0)) and count of ``value`` per group.
+
+    Takes distinct pairs, or pairs with ``copies`` (see ``counted_pairs``), of
+    which each counts once.  Null values are left out, and groups without others.
+    """
+    sums = dict(zip(LIMB_COLUMNS, limb_sums(F.col("value"))))
+    agg = aggregate_once(pairs, by, **sums, cnt=F.count("value")).where("cnt > 0")
     return agg.select(*by, combined_total().alias("total"), F.col("cnt"))
 
 
@@ -52,7 +58,7 @@ def value_counts_by_key(pairs: DataFrame) -> DataFrame:
     The compact, shuffle-friendly form of "all values of a key": rows are
     combined map-side, and its size is bounded by distinct (key, value) pairs.
     """
-    return pairs.groupBy("key", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return aggregate_once(pairs, ("key", "value"), cnt=F.count("value")).where("cnt > 0")
 
 
 def group_values(pairs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from numbrew.functions.parsing import canonical_pair, pair_key_value, pair_valid, split_fields
+from numbrew.operators.copies import with_copies
 from numbrew.operators.lines import distinct_lines
 
 
@@ -56,6 +57,20 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(parsed).where(pair_valid(F.col("key"), F.col("value")))
 
 
+def counted_pairs(lines: DataFrame) -> DataFrame:
+    """Every row with its ``key``, ``value`` and ``copies``, for sums that count each line once.
+
+    ``value`` is null for lines that do not parse.  They are not filtered out
+    here: Spark would repeat the parse for that.  No row is shuffled, however
+    many lines there are; rows that have ``copies`` already keep them.
+    """
+    key, value = pair_key_value(F.col("line"))
+    rows = lines if "copies" in lines.columns else with_copies(lines)
+    others = [c for c in rows.columns if c not in ("line", "loaded_at")]
+    parsed = rows.select(*others, key.alias("key"), value.alias("value"))
+    return parsed.withColumn("value", F.when(F.col("key").isNotNull(), F.col("value")))
+
+
 def invalid_pair_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines that do not parse: file_id, line_no, line as stored.
 

@@ -18,7 +18,7 @@ from numbrew.functions.exact import float_text
 from numbrew.functions.parsing import canonical_number
 from numbrew.operators.aggregates import rounded_mean, sum_count_by_key, with_mean
 from numbrew.operators.numbers import flag_primes, valid_numbers
-from numbrew.operators.pairs import invalid_pair_lines, parse_pair_lines
+from numbrew.operators.pairs import counted_pairs, invalid_pair_lines
 from numbrew.sinks import storage
 from numbrew.sinks.text import label_column, publish, run_label, run_stamp
 
@@ -111,7 +111,7 @@ def mean_job(
         bad = invalid.limit(1).collect()
         if bad:
             raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["line"])
-    sums = storage.stored(sum_count_by_key(parse_pair_lines(pair_lines)), "sums")
+    sums = storage.stored(sum_count_by_key(counted_pairs(pair_lines)), "sums")
     count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
     label = run_label(count, run_time)
     means = with_mean(sums).select("key", "mean")
@@ -199,7 +199,7 @@ def mean_job_per_file(
     mean, label.
     """
     files = objects.where(F.col("kind") == "pairs").select("file_id")
-    sums = storage.stored(with_mean(sum_count_by_key(parse_pair_lines(pair_lines), by=("file_id", "key"))), "file-sums")
+    sums = storage.stored(with_mean(sum_count_by_key(counted_pairs(pair_lines), by=("file_id", "key"))), "file-sums")
     per_file = storage.stored(
         files.join(sums.groupBy("file_id").agg(F.sum("cnt").alias("valid_lines")), "file_id", "left")
         .select("file_id", F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))

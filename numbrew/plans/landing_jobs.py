@@ -66,17 +66,17 @@ def invalid_pair_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def group_values_by_key(spark: SparkSession, root: str) -> DataFrame:
     """All values of each key, sorted, equal values repeated."""
-    return aggregates.group_values(pairs.parse_pair_lines(_landing(spark, root).pair_lines()))
+    return aggregates.group_values(pairs.counted_pairs(_landing(spark, root).pair_lines()))
 
 
 def sum_count_by_key(spark: SparkSession, root: str) -> DataFrame:
     """Exact total and count per key: the mergeable form of the mean."""
-    return aggregates.sum_count_by_key(pairs.parse_pair_lines(_landing(spark, root).pair_lines()))
+    return aggregates.sum_count_by_key(pairs.counted_pairs(_landing(spark, root).pair_lines()))
 
 
 def sum_count_by_key_per_file(spark: SparkSession, root: str) -> DataFrame:
     """Exact total and count per (file, key): partial results for later merges."""
-    parsed = pairs.parse_pair_lines(_landing(spark, root).pair_lines())
+    parsed = pairs.counted_pairs(_landing(spark, root).pair_lines())
     return aggregates.sum_count_by_key(parsed, by=("file_id", "key"))
 
 
@@ -105,7 +105,7 @@ def validation_report_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 def value_counts_by_key(spark: SparkSession, root: str) -> DataFrame:
     """How often each value occurs per key, over the valid pair lines."""
-    return aggregates.value_counts_by_key(pairs.parse_pair_lines(_landing(spark, root).pair_lines()))
+    return aggregates.value_counts_by_key(pairs.counted_pairs(_landing(spark, root).pair_lines()))
 
 
 def key_skew_report(spark: SparkSession, root: str) -> DataFrame:
