@@ -8,6 +8,7 @@ table in the session's shared scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from numbrew.functions.exact import float_text
-from numbrew.functions.parsing import canonical_number
+from numbrew.functions.parsing import canonical_number, pair_key_value, pair_valid, unsigned_value
 from numbrew.operators.aggregates import rounded_mean, sum_count_by_key, with_mean
+from numbrew.operators.copies import aggregate_once, with_copies
 from numbrew.operators.numbers import flag_primes, valid_numbers
 from numbrew.operators.pairs import counted_pairs, invalid_pair_lines
 from numbrew.sinks import storage
 from numbrew.sinks.text import label_column, publish, run_label, run_stamp
+from numbrew.sources.text import S3, object_lines, unplaced_lines
 
 PRIME_ORDER = ("file_id", "line_no")
 
@@ -111,7 +114,41 @@ def mean_job(
         bad = invalid.limit(1).collect()
         if bad:
             raise InvalidLineError(bad[0]["file_id"], bad[0]["line_no"], bad[0]["line"])
-    sums = storage.stored(sum_count_by_key(counted_pairs(pair_lines)), "sums")
+    sums = sum_count_by_key(counted_pairs(pair_lines))
+    quarantine = None if strict else quarantine_base or storage.join(out_base, "quarantine")
+    return _write_means(spark, sums, invalid, out_base, run_time, digits, overwrite, quarantine)
+
+
+def mean_job_from_objects(
+    spark: SparkSession,
+    objects: Sequence[tuple[str, str]],
+    out_base: str,
+    run_time: datetime,
+    store: str = S3,
+    digits: int | None = None,
+    overwrite: bool = False,
+) -> RunResult:
+    """The mean job over text objects named as (bucket, key), all in one run.
+
+    Invalid lines are set aside with ``bucket``, ``object_key`` and ``pos``; only
+    they are placed in their object, all other lines are summed as they are read.
+    """
+    sums = sum_count_by_key(counted_pairs(unplaced_lines(spark, objects, store).withColumn("copies", F.lit(1))))
+    invalid = object_lines(spark, objects, store).where(~pair_valid(*pair_key_value(F.col("line"))))
+    return _write_means(spark, sums, invalid, out_base, run_time, digits, overwrite, storage.join(out_base, "quarantine"))
+
+
+def _write_means(
+    spark: SparkSession,
+    sums: DataFrame,
+    invalid: DataFrame,
+    out_base: str,
+    run_time: datetime,
+    digits: int | None,
+    overwrite: bool,
+    quarantine_base: str | None,
+) -> RunResult:
+    sums = storage.stored(sums, "sums")
     count = int(sums.agg(F.coalesce(F.sum("cnt"), F.lit(0))).first()[0])
     label = run_label(count, run_time)
     means = with_mean(sums).select("key", "mean")
@@ -125,8 +162,8 @@ def mean_job(
         means.select(tuple_line("key", "mean").alias("line")).write.mode(mode).text(path)
 
     quarantine_path = None
-    if not strict:  # first, so that published means never lack their quarantine
-        quarantine_path = storage.join(quarantine_base or storage.join(out_base, "quarantine"), label)
+    if quarantine_base:  # first, so that published means never lack their quarantine
+        quarantine_path = storage.join(quarantine_base, label)
         publish(spark, quarantine_path, lambda path, mode: invalid.write.mode(mode).parquet(path), overwrite=True)
     publish(spark, final, write, overwrite)
     return RunResult(label, final, count, means, quarantine_path)
@@ -150,21 +187,49 @@ def prime_job_per_file(
     line order.  Result rows: file_id, line_no, n, label.
     """
     files = objects.where(F.col("kind") == "numbers").select("file_id")
-    flagged = storage.stored(flag_primes(valid_numbers(number_lines)), "flagged-numbers")
-    counts = flagged.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("valid_lines"), F.count_if(F.col("is_prime")).alias("primes")
-    )
+    counted = with_copies(number_lines.select("file_id", "line_no", "line")).withColumn("n", unsigned_value(F.col("line")))
+    valid_lines = aggregate_once(counted, ["file_id"], valid_lines=F.count("n"))
+    return _write_primes_per_file(spark, files, valid_numbers(number_lines), valid_lines, out_dir, run_time, overwrite)
+
+
+def prime_job_from_objects(
+    spark: SparkSession,
+    objects: Sequence[tuple[str, str]],
+    out_dir: str,
+    run_time: datetime,
+    store: str = S3,
+    overwrite: bool = False,
+) -> RunResult:
+    """The prime job over text objects named as (bucket, key), each with its own output.
+
+    The output of the object at place ``i`` of ``objects`` is
+    ``<out_dir>/file_id=<i>/label=<C>_num_<T>/``, as keys are no safe folder
+    names; ``<out_dir>/_objects`` lists the places.  Result rows: ``bucket``,
+    ``object_key``, ``pos`` and ``n``.
+    """
+    files = spark.createDataFrame([(i, *o) for i, o in enumerate(objects)], "file_id long, bucket string, object_key string")
+    lines = object_lines(spark, objects, store).withColumn("n", unsigned_value(F.col("line"))).where("n IS NOT NULL")
+    numbers = lines.join(F.broadcast(files), ["bucket", "object_key"]).select("file_id", F.col("pos").alias("line_no"), "n")
+    valid_lines = numbers.groupBy("file_id").agg(F.count("*").alias("valid_lines"))
+    run = _write_primes_per_file(spark, files, numbers, valid_lines, out_dir, run_time, overwrite)
+    run.rows = run.rows.join(F.broadcast(files), "file_id").select("bucket", "object_key", F.col("line_no").alias("pos"), "n")
+    return run
+
+
+def _write_primes_per_file(
+    spark: SparkSession, files: DataFrame, numbers: DataFrame, valid_lines: DataFrame, out_dir: str, run_time: datetime, overwrite: bool
+) -> RunResult:
+    found = storage.stored(flag_primes(numbers).where("is_prime").select("file_id", "line_no", "n"), "primes-per-file")
+    primes = found.groupBy("file_id").agg(F.count("*").alias("primes"))
     per_file = storage.stored(
-        files.join(counts, "file_id", "left").select(
-            "file_id",
+        files.join(valid_lines, "file_id", "left").join(primes, "file_id", "left").select(
+            *files.columns,
             F.coalesce("valid_lines", F.lit(0)).alias("valid_lines"),
             F.coalesce("primes", F.lit(0)).alias("primes"),
         ).withColumn("label", label_column(F.col("valid_lines"), run_time)),
         "file-labels",
     )
-    rows = flagged.where(F.col("is_prime")).join(per_file.select("file_id", "label"), "file_id").select(
-        "file_id", "line_no", "n", "label"
-    )
+    rows = found.join(per_file.select("file_id", "label"), "file_id").select("file_id", "line_no", "n", "label")
 
     def write(path: str, mode: str) -> None:
         (
@@ -177,6 +242,8 @@ def prime_job_per_file(
         # Folders for files that produced no line: bounded by the file count.
         for r in per_file.where(F.col("primes") == 0).select("file_id", "label").toLocalIterator():
             storage.make_dirs(spark, storage.join(path, f"file_id={r['file_id']}", f"label={r['label']}"))
+        if "object_key" in per_file.columns:
+            per_file.write.mode(mode).parquet(storage.join(path, "_objects"))
 
     publish(spark, out_dir, write, overwrite)
     return RunResult(run_stamp(run_time), out_dir, -1, rows)

@@ -8,7 +8,7 @@ from numbrew.functions.hashing import uniform_int
 from numbrew.plans import jobs
 from numbrew.sinks.text import publish
 from numbrew.sources.landing import LINE_SCHEMA
-from numbrew.sources.text import read_lines
+from numbrew.sources.text import object_lines
 
 TIME = datetime(2026, 10, 1)
 
@@ -60,7 +60,8 @@ def test_paths_are_not_patterns(spark, out_dir):
     for name in ("data[1].txt", "data1.txt"):
         with open(os.path.join(out_dir, name), "w") as file:
             file.write(name)
-    assert [r["line"] for r in read_lines(spark, os.path.join(out_dir, "data[1].txt")).collect()] == ["data[1].txt"]
+    store, bucket = os.path.split(out_dir)
+    assert [r["line"] for r in object_lines(spark, [(bucket, "data[1].txt")], store + "/").collect()] == ["data[1].txt"]
 
 
 def test_uniform_over_all_64_bits(spark):
