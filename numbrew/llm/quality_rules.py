@@ -7,7 +7,7 @@ Documents under a fixed score, or outside the counted limits, are not kept.
 
 Everything is built from DataFrame functions and runs inside the JVM.  The
 counts take one pass over all documents and the scores a second; both shuffle
-sums only.
+sums, and with very many trusted documents the texts of those alone.
 
 Defined results: a null text counts as empty; a document without words has no
 n-grams, a score of zero, and fails the limit on words.  Rows that repeat an id
@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from numbrew.llm.hash_filter import HashFilter
 from numbrew.llm.tables import stored, text_or_empty
 
 #: Slots that n-grams are hashed to; a table of this many rows at most is broadcast.
@@ -87,9 +88,14 @@ def _slots(rows: DataFrame, *keep: str) -> DataFrame:
 
 def slot_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``slot`` and ``ratio``: how much likelier an n-gram of the slot is in trusted documents, as a logarithm."""
-    known = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().select("doc_id", F.lit(1).alias("trusted"))
-    texts = docs.select("doc_id", text_or_empty("text").alias("text")).join(known, "doc_id", "left")
-    counts = _slots(texts.select("trusted", _words("text").alias("words")), "trusted").where("slot IS NOT NULL").groupBy("slot")
+    known = stored(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), "trusted-ids")
+    texts = docs.select("doc_id", text_or_empty("text").alias("text"))
+    # Only documents that the filter lets through can be trusted; all others are counted where they are read.
+    tested = HashFilter(known.select(F.col("doc_id").alias("key"))).test(texts, F.col("doc_id"), "possible")
+    others = tested.where("NOT possible").select(F.lit(None).cast("int").alias("trusted"), "text")
+    possible = tested.where("possible").join(known.withColumn("trusted", F.lit(1)), "doc_id", "left").select("trusted", "text")
+    words = possible.unionByName(others).select("trusted", _words("text").alias("words"))
+    counts = _slots(words, "trusted").where("slot IS NOT NULL").groupBy("slot")
     counts = stored(counts.agg(F.count("*").alias("raw"), F.count("trusted").alias("target")), "ngram-counts")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
     share = (total.target or 0) / max(1, total.raw or 0)

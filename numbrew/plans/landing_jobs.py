@@ -14,9 +14,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numbrew.operators import aggregates, numbers, pairs, reports
+from numbrew.operators import aggregates, numbers, pairs, quartiles, ranges, reports
 from numbrew.operators.lines import first_lines
-from numbrew.plans import jobs
+from numbrew.plans import jobs, uploads
 from numbrew.sinks import storage
 from numbrew.sinks.text import read_lines
 from numbrew.sources.landing import Landing
@@ -108,6 +108,23 @@ def value_counts_by_key(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.value_counts_by_key(pairs.counted_pairs(_landing(spark, root).pair_lines()))
 
 
+def value_quartiles_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles and extremes of each key's values, which one huge value cannot spoil as it does a mean."""
+    return quartiles.value_quartiles_by_key(pairs.counted_pairs(_landing(spark, root).pair_lines()))
+
+
+def shuffled_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per numbers file, whether it holds all integers from 1 to its length, and what is missing, repeated or foreign."""
+    land = _landing(spark, root)
+    return ranges.shuffled_range_check(land.objects(), land.number_lines())
+
+
+def reupload_mean_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How each key's mean changed from one upload of an object to the next."""
+    land = _landing(spark, root)
+    return uploads.reupload_mean_changes(land.objects(), land.pair_lines())
+
+
 def key_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Per pairs file, its most frequent key and that key's share of the valid lines."""
     land = _landing(spark, root)
@@ -299,3 +316,15 @@ def latest_object_prime_counts(spark: SparkSession, root: str) -> DataFrame:
         refresh_latest_object_prime_counts(spark, early, land.number_lines(), table_dir)
     refresh_latest_object_prime_counts(spark, objects, land.number_lines(), table_dir)
     return read_rows(spark, table_dir, PRIME_COUNTS_SCHEMA)
+
+
+def daily_means_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Per-key means of each upload day, refreshed in two runs as lines land."""
+    land = _landing(spark, root)
+    lines, table_dir = land.pair_lines(), _out(spark, "daily_means_backfill")
+    half = lines.select(F.percentile_approx(F.unix_micros("loaded_at"), 0.5)).first()[0]
+    if half is None:
+        return spark.createDataFrame([], uploads.DAILY_MEANS).select("day", "key", "cnt", "mean")
+    uploads.refresh_daily_means(spark, land.objects(), lines.where(F.unix_micros("loaded_at") <= half), table_dir)
+    uploads.refresh_daily_means(spark, land.objects(), lines, table_dir)
+    return uploads.daily_means(spark, table_dir)
