@@ -11,9 +11,10 @@ therefore runs in an Arrow-batched pandas UDF, vectorised with NumPy:
   settles most composites;
 * survivors below 2^32 get a deterministic Miller-Rabin test with bases
   2, 7 and 61 in uint64 arithmetic (products of 32-bit residues fit);
-* survivors at or above 2^32 get Miller-Rabin with the first twelve primes as
-  bases, using Python's arbitrary-precision ``pow``; these bases are
-  deterministic for every n < 3.3e24 (Sorenson and Webster, 2015).
+* survivors at or above 2^32 get Miller-Rabin with seven bases that are
+  deterministic for every n < 2^64 (Sinclair, 2011).  Their products have 128
+  bits, so they are taken in Montgomery form, where the high and low 64 bits of
+  a product are enough, and all numbers of a batch take each step together.
 
 Null stays null.  The result is exact, needs no table broadcast and no
 ``sqrt(n)``-sized arrays.
@@ -31,8 +32,8 @@ SIEVE_LIMIT = 1 << 22
 
 # Miller-Rabin bases: deterministic for n < 4,759,123,141 (covers n < 2^32).
 BASES_32 = (2, 7, 61)
-# The first twelve primes: deterministic Miller-Rabin bases for n < 3.3e24.
-BASES_64 = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+# Miller-Rabin bases: deterministic for n < 2^64.
+BASES_64 = (2, 325, 9375, 28178, 450775, 9780504, 1795265022)
 
 _sieve_cache: dict[int, np.ndarray] = {}
 
@@ -104,24 +105,67 @@ def _miller_rabin_32(n: np.ndarray) -> np.ndarray:
     return prime
 
 
-def _miller_rabin_64(n: int) -> bool:
-    """Deterministic Miller-Rabin for an odd int 2^32 <= n < 2^63."""
-    d = n - 1
-    s = 0
-    while d % 2 == 0:
-        d //= 2
-        s += 1
-    for a in BASES_64:
-        x = pow(a, d, n)
-        if x == 1 or x == n - 1:
-            continue
-        for _ in range(s - 1):
-            x = x * x % n
-            if x == n - 1:
-                break
-        else:
-            return False
-    return True
+_LOW, _32, _0, _1, _2 = np.uint64(0xFFFFFFFF), np.uint64(32), np.uint64(0), np.uint64(1), np.uint64(2)
+
+
+def _high_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The upper 64 bits of the 128-bit products."""
+    a0, a1, b0, b1 = a & _LOW, a >> _32, b & _LOW, b >> _32
+    cross, other = a1 * b0, a0 * b1
+    middle = (a0 * b0 >> _32) + (cross & _LOW) + (other & _LOW)
+    return a1 * b1 + (cross >> _32) + (other >> _32) + (middle >> _32)
+
+
+class _Montgomery:
+    """Products modulo odd n < 2^63, of numbers held as x * 2^64 mod n."""
+
+    def __init__(self, n: np.ndarray):
+        self.n, inverse = n, n.copy()  # n is its own inverse modulo 8; each step doubles the bits
+        for _ in range(5):
+            inverse *= _2 - n * inverse
+        self.negative = _0 - inverse
+        self.one = (_0 - n) % n
+        self.square = self.one  # of 2^64, by doubling
+        for _ in range(64):
+            self.square = self._reduced(self.square + self.square)
+
+    def _reduced(self, x: np.ndarray) -> np.ndarray:
+        return np.where(x >= self.n, x - self.n, x)
+
+    def times(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        low = a * b
+        carried = _high_product(low * self.negative, self.n) + (low != _0)
+        return self._reduced(_high_product(a, b) + carried)
+
+    def held(self, x: int) -> np.ndarray:
+        return self.times(np.full_like(self.n, x), self.square)
+
+
+def _strong_probable_primes(n: np.ndarray, base: int) -> np.ndarray:
+    """Whether each odd n with base < n < 2^63 passes the Miller-Rabin test to the base."""
+    field = _Montgomery(n)
+    twos = np.bitwise_count((n - _1 & (_0 - (n - _1))) - _1).astype(np.uint64)  # how often 2 divides n - 1
+    odd, minus_one = n - _1 >> twos, n - field.one
+    x, power = field.one, field.held(base)
+    while odd.any():
+        x = np.where(odd & _1, field.times(x, power), x)
+        power, odd = field.times(power, power), odd >> _1
+    passed = (x == field.one) | (x == minus_one)
+    for r in range(1, int(twos.max())):
+        x = field.times(x, x)
+        passed |= (x == minus_one) & (r < twos)
+    return passed
+
+
+def _miller_rabin_64(n: np.ndarray) -> np.ndarray:
+    """Deterministic Miller-Rabin for odd uint64 n with 2^32 <= n < 2^63; composites drop out at their first failure."""
+    left = np.arange(len(n))
+    for base in BASES_64:
+        if len(left):
+            left = left[_strong_probable_primes(n[left], base)]
+    prime = np.zeros(len(n), dtype=bool)
+    prime[left] = True
+    return prime
 
 
 def is_prime_array(values: np.ndarray) -> np.ndarray:
@@ -143,8 +187,7 @@ def is_prime_array(values: np.ndarray) -> np.ndarray:
     below32 = cand < (1 << 32)
     if below32.any():
         out[idx[below32]] = _miller_rabin_32(cand[below32].astype(np.uint64))
-    for i, v in zip(idx[~below32], cand[~below32]):
-        out[i] = _miller_rabin_64(int(v))
+    out[idx[~below32]] = _miller_rabin_64(cand[~below32].astype(np.uint64))
     return out
 
 

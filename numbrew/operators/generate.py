@@ -51,9 +51,10 @@ def _draws(seed: Column, stream: Column, idx: Column) -> tuple[Column, Column]:
     c = F.col
     uniform_key = uniform_int(c("key_min"), c("key_max"), seed, stream, F.lit("key"), idx)
     z = standard_normal(seed, stream, F.lit("key"), idx)
-    normal_key = F.least(
-        F.greatest(F.rint(c("key_mean") + c("key_sd") * z), c("key_min").cast("double")), c("key_max").cast("double")
-    ).cast("bigint")
+    # Clipped to the bounds as integers: above 2^53 a double may round past them.
+    drawn = F.rint(c("key_mean") + c("key_sd") * z)
+    whole = F.when(drawn >= 2.0**63, F.lit(2**63 - 1)).when(drawn < -(2.0**63), F.lit(-(2**63))).otherwise(drawn.cast("bigint"))
+    normal_key = F.least(F.greatest(whole, c("key_min")), c("key_max"))
     key = F.when(c("key_dist") == F.lit(UNIFORM), uniform_key).otherwise(normal_key)
     value = uniform_int(c("value_min"), c("value_max"), seed, stream, F.lit("value"), idx)
     return key, value

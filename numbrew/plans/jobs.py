@@ -288,3 +288,29 @@ def mean_job_per_file(
 
     publish(spark, out_dir, write, overwrite)
     return RunResult(run_stamp(run_time), out_dir, -1, rows)
+
+
+def strict_mean_job_per_set(
+    spark: SparkSession, pair_lines: DataFrame, out_dir: str, run_time: datetime, by: str, overwrite: bool = False
+) -> RunResult:
+    """The strict mean job over many data sets at once, told apart by the column ``by``.
+
+    Any ``line`` that does not parse fails the pass that sums them, so the input is
+    read once.  The '(key, mean)' lines of a set go to
+    ``<out_dir>/<by>=<set>/label=<C>_num_<T>/``; the outputs of all sets appear
+    together, or none does.  Result rows: ``by``, ``key``, ``cnt`` and ``mean``.
+    """
+    key, value = pair_key_value(F.col("line"))
+    bad = F.raise_error(F.concat(F.lit("invalid line: "), F.col("line"))).cast("bigint")
+    parsed = pair_lines.select(by, "line", key.alias("key"), value.alias("value"))
+    parsed = parsed.withColumn("value", F.when(pair_valid(F.col("key"), F.col("value")), F.col("value")).otherwise(bad))
+    sums = storage.stored(with_mean(sum_count_by_key(parsed, by=(by, "key"))), "set-sums")
+    counts = sums.groupBy(by).agg(F.sum("cnt").alias("valid_lines"))
+    labels = counts.select(by, label_column(F.col("valid_lines"), run_time).alias("label"))
+
+    def write(path: str, mode: str) -> None:
+        rows = sums.join(labels, by).select(by, "label", tuple_line("key", "mean").alias("line"))
+        rows.write.mode(mode).partitionBy(by, "label").text(path)
+
+    publish(spark, out_dir, write, overwrite)
+    return RunResult(run_stamp(run_time), out_dir, -1, sums.select(by, "key", "cnt", "mean"))

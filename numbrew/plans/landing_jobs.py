@@ -37,8 +37,8 @@ def parse_number_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_number_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The number lines the prime job drops, with file and line for tracing."""
-    return numbers.invalid_number_lines(_landing(spark, root).number_lines())
+    """The number lines the prime job drops, with file and line for tracing; written as a table."""
+    return storage.stored(numbers.invalid_number_lines(_landing(spark, root).number_lines()), "invalid-number-lines")
 
 
 def flag_primes(spark: SparkSession, root: str) -> DataFrame:
@@ -57,8 +57,8 @@ def parse_pair_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_pair_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The pair lines that do not parse (and would stop a strict mean job)."""
-    return pairs.invalid_pair_lines(_landing(spark, root).pair_lines())
+    """The pair lines that do not parse (and would stop a strict mean job); written as a table."""
+    return storage.stored(pairs.invalid_pair_lines(_landing(spark, root).pair_lines()), "invalid-pair-lines")
 
 
 # ---- aggregations -----------------------------------------------------------
@@ -156,22 +156,29 @@ def _out(spark: SparkSession, name: str) -> str:
     return storage.scratch_dir(spark, name)
 
 
+def run_prime_job(spark: SparkSession, root: str, out_base: str, run_time: datetime, overwrite: bool = False) -> jobs.RunResult:
+    """The prime job over the landing folder ``root``: primes of all valid number lines under a counted label."""
+    return jobs.prime_job(spark, _landing(spark, root).number_lines(), out_base, run_time, overwrite)
+
+
+def run_mean_job(spark: SparkSession, root: str, out_base: str, run_time: datetime, **options) -> jobs.RunResult:
+    """The mean job over the landing folder ``root``; ``options`` are those of ``jobs.mean_job``."""
+    return jobs.mean_job(spark, _landing(spark, root).pair_lines(), out_base, run_time, **options)
+
+
 def prime_job(spark: SparkSession, root: str) -> DataFrame:
-    """The prime job: primes of all valid number lines under a counted label."""
-    result = jobs.prime_job(spark, _landing(spark, root).number_lines(), _out(spark, "prime_job"), RUN_TIME)
-    return result.rows
+    """The prime job with its output in a fresh folder."""
+    return run_prime_job(spark, root, _out(spark, "prime_job"), RUN_TIME).rows
 
 
 def mean_job(spark: SparkSession, root: str) -> DataFrame:
     """The mean job: exact per-key means, invalid lines quarantined."""
-    result = jobs.mean_job(spark, _landing(spark, root).pair_lines(), _out(spark, "mean_job"), RUN_TIME)
-    return result.rows
+    return run_mean_job(spark, root, _out(spark, "mean_job"), RUN_TIME).rows
 
 
 def rounded_mean_job(spark: SparkSession, root: str) -> DataFrame:
     """The mean job with means rounded to two places."""
-    result = jobs.mean_job(spark, _landing(spark, root).pair_lines(), _out(spark, "rounded_mean_job"), RUN_TIME, digits=2)
-    return result.rows
+    return run_mean_job(spark, root, _out(spark, "rounded_mean_job"), RUN_TIME, digits=2).rows
 
 
 def mean_job_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +186,7 @@ def mean_job_strict(spark: SparkSession, root: str) -> DataFrame:
 
     Raises ``InvalidLineError``, which names such a line, when one does not parse.
     """
-    result = jobs.mean_job(spark, _landing(spark, root).pair_lines(), _out(spark, "mean_job_strict"), RUN_TIME, strict=True)
-    return result.rows
+    return run_mean_job(spark, root, _out(spark, "mean_job_strict"), RUN_TIME, strict=True).rows
 
 
 def prime_job_per_file(spark: SparkSession, root: str) -> DataFrame:
@@ -254,6 +260,17 @@ def generate_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("spec_id", "key", "value")
 
 
+def generate_and_mean_job(spark: SparkSession, root: str) -> DataFrame:
+    """The full cycle: generate each requested data set, store it as text, read that text and average it per key."""
+    from numbrew.operators.generate import generate, pair_text
+
+    rows = generate(spark, _landing(spark, root).gen_specs(), run_seed=GEN_SEED)
+    out = _out(spark, "generate_and_mean_job")
+    rows.select("spec_id", pair_text(rows).alias("line")).write.partitionBy("spec_id").text(storage.join(out, "pairs"))
+    lines = spark.read.schema("line string, spec_id long").text(storage.join(out, "pairs"))
+    return jobs.strict_mean_job_per_set(spark, lines, storage.join(out, "means"), RUN_TIME, by="spec_id").rows
+
+
 def gen_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     """One data set per size of each sweep, smaller sets prefixes of larger ones."""
     from numbrew.operators.generate import generate, pair_text

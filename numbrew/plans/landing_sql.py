@@ -52,6 +52,35 @@ SELECT key, CAST(printf('%.2f', CAST(sum(value) AS DOUBLE) / count(*)) AS DOUBLE
 VALUE_COUNTS_BY_KEY = f"""WITH {PAIR_CTES}
 SELECT key, value, count(*) AS cnt FROM pairs GROUP BY key, value"""
 
+VALUE_QUARTILES_BY_KEY = f"""WITH {PAIR_CTES},
+ranked AS (SELECT key, value, count(*) OVER (PARTITION BY key) AS n,
+                  row_number() OVER (PARTITION BY key ORDER BY value) AS place FROM pairs)
+SELECT key, any_value(n) AS cnt, min(value) AS min_value, min(value) FILTER (4 * place >= n) AS q1,
+       min(value) FILTER (2 * place >= n) AS median, min(value) FILTER (4 * place >= 3 * n) AS q3, max(value) AS max_value
+FROM ranked GROUP BY key"""
+
+SHUFFLED_RANGE_CHECK = f"""WITH {NUMBER_CTES},
+sized AS (SELECT o.file_id, p.line_no, p.n, count(p.line_no) OVER (PARTITION BY o.file_id) AS l
+          FROM source_objects o LEFT JOIN nparsed p ON p.file_id = o.file_id WHERE o.kind = 'numbers')
+SELECT file_id, any_value(l) AS lines, any_value(l) - count(DISTINCT n) FILTER (n BETWEEN 1 AND l) AS missing,
+       count(*) FILTER (n BETWEEN 1 AND l) - count(DISTINCT n) FILTER (n BETWEEN 1 AND l) AS repeated,
+       count(*) FILTER (n = 0 OR n > l) AS outside,
+       any_value(l) = count(DISTINCT n) FILTER (n BETWEEN 1 AND l) AS complete
+FROM sized GROUP BY file_id"""
+
+REUPLOAD_MEAN_CHANGES = f"""WITH {PAIR_CTES},
+versions AS (SELECT file_id, lag(file_id) OVER (PARTITION BY bucket, object_key ORDER BY uploaded_at, file_id) AS prev
+             FROM source_objects WHERE kind = 'pairs'),
+means AS (SELECT file_id, key, CAST(sum(value) AS DOUBLE) / count(*) AS mean FROM pairs GROUP BY ALL),
+both_keys AS (SELECT v.file_id, v.prev, m.key FROM versions v JOIN means m ON m.file_id IN (v.file_id, v.prev)
+              WHERE v.prev IS NOT NULL GROUP BY ALL)
+SELECT b.file_id, b.prev AS prev_file_id, b.key, o.mean AS old_mean, n.mean AS new_mean FROM both_keys b
+LEFT JOIN means o ON o.file_id = b.prev AND o.key = b.key LEFT JOIN means n ON n.file_id = b.file_id AND n.key = b.key"""
+
+DAILY_MEANS = f"""WITH {PAIR_CTES}
+SELECT CAST(uploaded_at AT TIME ZONE 'UTC' AS DATE) AS day, key, count(*) AS cnt, CAST(sum(value) AS DOUBLE) / count(*) AS mean
+FROM pairs JOIN source_objects USING (file_id) GROUP BY ALL"""
+
 KEY_SKEW_REPORT = f"""WITH {PAIR_CTES},
 counts AS (SELECT file_id, key, count(*) AS cnt FROM pairs GROUP BY file_id, key),
 ranked AS (SELECT *, sum(cnt) OVER (PARTITION BY file_id) AS valid_lines,

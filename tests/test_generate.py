@@ -66,3 +66,11 @@ def test_sweep_prefix_law(spark):
     big = {r["idx"]: (r["key"], r["value"]) for r in g.where("size = 1000").collect()}
     for r in g.where("size < 1000").collect():
         assert big[r["idx"]] == (r["key"], r["value"])
+
+
+def test_normal_keys_stay_in_bounds_beyond_double_precision(spark):
+    least, most = 2**53 + 1, 2**53 + 3
+    rows = [(1, None, 200, "normal", least, most, 1, 2, 2.0**53, 0.1, 1), (2, None, 200, "normal", -(2**63), 2**63 - 1, 1, 2, 0.0, 1e19, 1)]
+    keys = {(r["spec_id"], r["key"]) for r in generate(spark, specs(spark, rows)).collect()}
+    assert {k for s, k in keys if s == 1} == {least}
+    assert {-(2**63), 2**63 - 1} < {k for s, k in keys if s == 2}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from numbrew.functions.primes import is_prime_array
-from numbrew.plans import jobs
+from numbrew.plans import jobs, landing_jobs
 from numbrew.sinks import storage
 from numbrew.sinks.spread import write_in_k_files
 from numbrew.sinks.text import read_lines
@@ -131,3 +131,31 @@ def test_write_in_k_files_gives_exactly_k_files(spark, out_dir, n):
     if n >= 6:
         assert min(sizes) > 0
     assert sorted(r["line"] for r in read_lines(spark, path).collect()) == sorted(str(i) for i in range(n))
+
+
+def test_entry_points_take_input_output_and_time(spark, data_dir, out_dir):
+    root, time = os.path.join(data_dir, "sf0.001"), datetime(2026, 3, 4, 5, 6, 7)
+    for job, kind in ((landing_jobs.run_prime_job, "primes"), (landing_jobs.run_mean_job, "means")):
+        run = job(spark, root, os.path.join(out_dir, kind), time)
+        assert run.path == os.path.join(out_dir, kind, f"{run.count}_num_20260304T050607")
+        assert spark.read.text(run.path).count() == run.rows.count() > 0
+
+
+def test_strict_sets_appear_together_or_not_at_all(spark, out_dir):
+    rows = [(1, "1 10"), (1, "1 5"), (2, "3 4"), (2, "1 1")]
+    lines = spark.createDataFrame(rows, "spec_id long, line string")
+    run = jobs.strict_mean_job_per_set(spark, lines, f"{out_dir}/good", datetime(2026, 1, 1), by="spec_id")
+    assert sorted(map(tuple, run.rows.collect())) == [(1, 1, 2, 7.5), (2, 1, 1, 1.0), (2, 3, 1, 4.0)]
+    assert [r.value for r in spark.read.text(f"{out_dir}/good/spec_id=1/label=2_num_20260101T000000").collect()] == ["(1, 7.5)"]
+    with pytest.raises(Exception, match="invalid line: 7 x"):
+        bad = lines.union(spark.createDataFrame([(2, "7 x")], lines.schema))
+        jobs.strict_mean_job_per_set(spark, bad, f"{out_dir}/bad", datetime(2026, 1, 1), by="spec_id")
+    assert not os.path.exists(f"{out_dir}/bad")
+
+
+def test_generated_sets_are_averaged_from_their_text(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = landing_jobs.generate_and_mean_job(spark, root)
+    pairs = landing_jobs.generate_pairs_job(spark, root)
+    want = pairs.groupBy("spec_id", "key").agg(F.count("*").alias("cnt"), F.avg("value").alias("mean"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))

@@ -15,6 +15,10 @@ CHECKS = [
     (L.mean_job, S.MEANS_BY_KEY),
     (L.rounded_mean_job, S.ROUNDED_MEANS_BY_KEY),
     (L.value_counts_by_key, S.VALUE_COUNTS_BY_KEY),
+    (L.value_quartiles_by_key, S.VALUE_QUARTILES_BY_KEY),
+    (L.shuffled_range_check, S.SHUFFLED_RANGE_CHECK),
+    (L.reupload_mean_changes, S.REUPLOAD_MEAN_CHANGES),
+    (L.daily_means_backfill, S.DAILY_MEANS),
     (L.key_skew_report, S.KEY_SKEW_REPORT),
     (L.number_range_report, S.NUMBER_RANGE_REPORT),
     (L.head_check, S.HEAD_CHECK),

@@ -61,3 +61,25 @@ def test_udf_in_spark_keeps_nulls(spark):
     got = {r["n"]: r["p"] for r in df.select("n", is_prime(F.col("n")).alias("p")).collect()}
     assert got.pop(None) is None
     assert got == EDGE
+
+
+def test_large_values_match_exact_powers():
+    """Against Python's own integers, with the first twelve primes as bases (proven below 3.3e24)."""
+
+    def plain(n):
+        if n % 2 == 0:
+            return n == 2
+        d, s = n - 1, 0
+        while d % 2 == 0:
+            d, s = d // 2, s + 1
+        bases = (2, 3, 5, 7, 11, 13, 17, 19, 23, 29, 31, 37)
+        return all(pow(a, d, n) == 1 or any(pow(a, d << r, n) == n - 1 for r in range(s)) for a in bases)
+
+    pick = random.Random(8)
+    near = [2**k + d for k in (32, 40, 53, 62) for d in range(-40, 60)] + [2**63 - 1 - d for d in range(300)]
+    squares = [p * p for p in (65537, 1000003, 2147483647, 3037000493)]
+    spread = [pick.randrange(2**32, 2**63) | 1 for _ in range(4000)]
+    # products of two primes that fool single bases
+    strong = [3215031751, 3474749660383, 341550071728321, 3825123056546413051, 2**61 - 1, 4611686014132420609]
+    values = [*near, *squares, *spread, *strong]
+    assert is_prime_array(np.array(values)).tolist() == [plain(n) for n in values]
