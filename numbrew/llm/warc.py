@@ -97,7 +97,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             out.close()
             yield pd.DataFrame({"path": [path], "bytes": [size]})
 
-    marked = pages.join(revisits.distinct(), "page_id", "left")
+    # Stored, so that Spark knows their number and need not move the pages if they are few.
+    marked = pages.join(stored(revisits.distinct(), "revisits"), "page_id", "left")
     return stored(marked.mapInPandas(write, "path string, bytes long"), "archives")
 
 
@@ -154,29 +155,53 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
             yield member[0]
 
 
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header lines as a dictionary with lower-case names; what is no field is left out."""
+    split = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, colon, value in split if colon}
+
+
 def parse_record(content: bytes) -> dict:
-    """Header fields (lower-case names) and the HTTP ``headers`` and ``payload`` of a record."""
+    """Header fields (lower-case names) of a record, its HTTP ``headers`` if it has any, and its ``payload``."""
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    fields = {k.lower(): v for k, v in fields.items()}
-    block = rest[: int(fields["content-length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    lines = (line.split(": ", 1) for line in http.decode("latin-1").split("\r\n")[1:])
-    return fields | {"headers": {k.lower(): v for k, v in lines}, "payload": payload}
+    fields = _fields(head.decode("utf-8", "replace").split("\r\n")[1:])
+    length = fields.get("content-length", "")
+    payload = rest[: int(length)] if length.isdecimal() else rest.removesuffix(b"\r\n\r\n")
+    headers = {}
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        headers = _fields(http.decode("latin-1").split("\r\n")[1:])
+    return fields | {"headers": headers, "payload": payload}
+
+
+def _described(content: bytes) -> tuple:
+    """A row of ``read_records``."""
+    x = parse_record(content)
+    names = ("warc-record-id", "warc-type", "warc-target-uri", "warc-refers-to")
+    if x.get("warc-type") != "revisit":
+        digest = base64.b32encode(hashlib.sha1(x["payload"]).digest()).decode()
+        return *map(x.get, names), digest, len(x["payload"]), x["payload"]
+    length = x["headers"].get("content-length", "")
+    digest = x.get("warc-payload-digest")
+    return *map(x.get, names), digest and digest.removeprefix("sha1:"), int(length) if length.isdecimal() else None, None
 
 
 def read_records(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of ``archives`` (``path``, ``bytes``), each read by the task whose byte range it starts in.
 
     Columns: ``record_id``, ``record_type``, ``url``, ``refers_to`` (a record
-    id), ``payload_digest``, ``payload_bytes`` (of the full payload, for
-    revisits too) and ``payload`` (null for revisits).
+    id), ``payload_digest``, ``payload_bytes`` and ``payload``.  Any type of
+    record is read, and fields that it lacks are null.  Size and digest are those
+    of the payload; a revisit has none, and they are what its header says.
     """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = archives.select("path", starts.alias("start"))
     tasks = max(1, ranges.count())
     names = ["record_id", "record_type", "url", "refers_to", "payload_digest", "payload_bytes", "payload"]
 
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names, dtype=object).astype({"payload_bytes": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ranges in batches:
             for path, start in zip(ranges.path, ranges.start, strict=True):
@@ -185,17 +210,12 @@ def read_records(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
                 size = 0
                 with fs.open_input_file(inner) as file:
                     for content in records_in_range(file, int(start), int(start) + range_bytes):
-                        x = parse_record(content)
-                        revisit = x["warc-type"] == "revisit"
-                        rows.append((
-                            x["warc-record-id"], x["warc-type"], x["warc-target-uri"], x.get("warc-refers-to"),
-                            x["warc-payload-digest"].removeprefix("sha1:"), int(x["headers"]["content-length"]), None if revisit else x["payload"],
-                        ))
+                        rows.append(_described(content))
                         size += len(content)
                         if size > 32 * CHUNK:
-                            yield pd.DataFrame(rows, columns=names)
+                            yield table(rows)
                             rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names)
+                yield table(rows)
 
     schema = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes long, payload binary"
     return ranges.repartition(min(tasks, 10_000)).mapInPandas(read, schema)
