@@ -3,11 +3,16 @@
 A document longer than a sequence is cut into full pieces and a rest; no other
 document is cut.  Only the number of pieces of each length matters for the
 packing, so the search runs on a histogram with at most ``capacity`` entries,
-however large the corpus is.  It takes the largest length left, fills the rest
-of its sequence with the least possible waste, and repeats that filling while
-its lengths last.  Best fit and a short search find most fillings without waste;
-where they leave some, all sums of the lengths left are looked at.  Spark then deals the pieces to the places so
-planned: each piece takes the place of its rank among the pieces of its length.
+however large the corpus is.  A first plan takes the largest length left, fills
+the rest of its sequence with the least possible waste, and repeats that filling
+while its lengths last.  Where this plan wastes a sequence or more in all, it is
+the incumbent of a branch and bound: undominated fillings around the largest
+piece are tried in order of waste, and a branch ends when it wastes more than a
+plan with fewer sequences may.  Up to ``SEARCHED`` sequences, those with most
+waste, are packed anew in this way, so the result is the true minimum for a corpus
+of that size, unless ``STEPS`` run out.  Spark then deals the pieces to the
+places so planned: each piece takes the place of its rank among the pieces of its
+length.
 
 Defined results: a null or empty text is one piece holding the end token only.
 Repeated rows are packed as documents of their own.  Extra columns of the
@@ -29,6 +34,9 @@ from numbrew.llm.tables import stored, text_or_empty
 from numbrew.llm.word_tokens import word_token_ids
 
 CAPACITY = 4096
+#: Sequences that the search packs anew, and its steps; finding the minimum can take exponential time.
+SEARCHED = 60
+STEPS = 300_000
 #: Id that ends every document.
 END_ID = 1
 
@@ -122,6 +130,102 @@ def _complete(room: int, counts: np.ndarray) -> list[int]:
     return fullest if sum(fullest) > sum(best) else best
 
 
+def _greedy_plan(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Fillings of sequences and how often each is used: the largest piece left, with the least waste beside it."""
+    counts, plan = counts.copy(), []
+    for largest in range(capacity, 0, -1):
+        while counts[largest]:
+            counts[largest] -= 1
+            filling = [largest, *_complete(capacity - largest, counts)]
+            counts[largest] += 1
+            used = Counter(filling)
+            times = min(int(counts[x]) // n for x, n in used.items())
+            for x, n in used.items():
+                counts[x] -= n * times
+            plan.append((filling, times))
+    return plan
+
+
+class _StepsUsedUp(Exception):
+    pass
+
+
+class _BinCompletion:
+    """Branch and bound over the fillings around the largest piece left.
+
+    ``spare`` is the room that all sequences of a solution may waste together; a
+    filling that wastes more ends its branch.  Fillings are tried from the least
+    waste on.  One is skipped when another dominates it: a piece left over would
+    fit beside it, or in place of a smaller piece.
+    """
+
+    def __init__(self, pieces: list[int], capacity: int, steps: int):
+        self.count = Counter(pieces)
+        self.lengths = sorted(self.count, reverse=True)
+        self.capacity, self.steps, self.failed = capacity, steps, set()
+
+    def packed(self, sequences: int) -> list[list[int]] | None:
+        """All pieces in so many sequences, or None where that is impossible."""
+        total = sum(x * n for x, n in self.count.items())
+        return self._solve(tuple(self.count[x] for x in self.lengths), sequences * self.capacity - total)
+
+    def _solve(self, left: tuple[int, ...], spare: int) -> list[list[int]] | None:
+        largest = next((i for i, n in enumerate(left) if n), None)
+        if largest is None:
+            return []
+        if spare < 0 or (left, spare) in self.failed:
+            return None
+        rest = tuple(n - (i == largest) for i, n in enumerate(left))
+        smaller = np.cumsum([0, *(x * n for x, n in zip(reversed(self.lengths), reversed(rest)))])[::-1].tolist()
+        for waste, chosen in sorted(self._fillings(rest, smaller, largest, self.capacity - self.lengths[largest], spare, [0] * largest)):
+            if waste and self._dominated(rest, chosen, waste):
+                continue
+            others = self._solve(tuple(n - c for n, c in zip(rest, chosen)), spare - waste)
+            if others is not None:
+                return [[self.lengths[largest], *(x for x, n in zip(self.lengths, chosen) for _ in range(n))], *others]
+        self.failed.add((left, spare))
+        return None
+
+    def _fillings(self, left: tuple, smaller: list[int], i: int, room: int, spare: int, chosen: list[int]) -> Iterator[tuple]:
+        self.steps -= 1
+        if self.steps < 0:
+            raise _StepsUsedUp
+        if room - smaller[i] > spare:
+            return
+        if i == len(left):
+            yield room, tuple(chosen)
+            return
+        for n in range(min(left[i], room // self.lengths[i]), -1, -1):
+            yield from self._fillings(left, smaller, i + 1, room - n * self.lengths[i], spare, [*chosen, n])
+
+    def _dominated(self, left: tuple, chosen: tuple, waste: int) -> bool:
+        unused = [x for x, n, c in zip(self.lengths, left, chosen) if n > c]
+        used = [x for x, c in zip(self.lengths, chosen) if c]
+        return any(y <= waste or any(x < y <= x + waste for x in used) for y in unused)
+
+
+def _fewest(plan: list[tuple[list[int], int]], capacity: int) -> list[tuple[list[int], int]]:
+    """``plan``, or one with fewer sequences where it has more than the pieces' total length asks for."""
+    sequences, total = sum(n for _, n in plan), sum(sum(filling) * n for filling, n in plan)
+    if sequences * capacity - total < capacity:
+        return plan
+    plan = sorted(plan, key=lambda part: sum(part[0]))  # most waste first
+    opened, kept = [], []
+    for filling, n in plan:
+        take = min(n, SEARCHED - len(opened))
+        opened += [filling] * take
+        kept += [(filling, n - take)] if n > take else []
+    pieces = [x for filling in opened for x in filling]
+    search = _BinCompletion(pieces, capacity, STEPS)
+    try:
+        for fewer in range(-(-sum(pieces) // capacity), len(opened)):
+            if found := search.packed(fewer):
+                return kept + [(filling, 1) for filling in found]
+    except _StepsUsedUp:
+        pass
+    return plan
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     """Places for all pieces: rows of (length, first rank, first sequence, offset), in order of length and rank.
 
@@ -132,19 +236,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY) -> np.nd
     for length, n in histogram.items():
         counts[length] = n
     taken, places, sequence = np.zeros_like(counts), [], 0
-    for largest in range(capacity, 0, -1):
-        while counts[largest]:
-            counts[largest] -= 1
-            filling = [largest, *_complete(capacity - largest, counts)]
-            counts[largest] += 1
-            times = min(int(counts[x]) // n for x, n in Counter(filling).items())
-            offset = 0
-            for x in filling:
-                places.append((x, taken[x], sequence, offset))
-                taken[x] += times
-                counts[x] -= times
-                offset += x
-            sequence += times
+    for filling, times in _fewest(_greedy_plan(counts, capacity), capacity):
+        offset = 0
+        for x in filling:
+            places.append((x, taken[x], sequence, offset))
+            taken[x] += times
+            offset += x
+        sequence += times
     return np.array(sorted(places), dtype=np.int64).reshape(-1, 4)
 
 
