@@ -25,6 +25,8 @@ from numbrew.llm.tables import stored, text_or_empty
 
 #: Slots that n-grams are hashed to; a table of this many rows at most is broadcast.
 N_SLOTS = 1 << 17
+#: Ids of trusted documents that are sent to all workers at most (some 100 MB there); with more, documents are joined by a shuffle.
+SENT_IDS = 4_000_000
 #: Occurrences added to both sides of a ratio, so that rare n-grams say little.
 PRIOR = 10.0
 #: Documents with a lower mean log ratio are not kept.
@@ -90,11 +92,15 @@ def slot_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``slot`` and ``ratio``: how much likelier an n-gram of the slot is in trusted documents, as a logarithm."""
     known = stored(trusted.select("doc_id").where("doc_id IS NOT NULL").distinct(), "trusted-ids")
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    # Only documents that the filter lets through can be trusted; all others are counted where they are read.
-    tested = HashFilter(known.select(F.col("doc_id").alias("key"))).test(texts, F.col("doc_id"), "possible")
-    others = tested.where("NOT possible").select(F.lit(None).cast("int").alias("trusted"), "text")
-    possible = tested.where("possible").join(known.withColumn("trusted", F.lit(1)), "doc_id", "left").select("trusted", "text")
-    words = possible.unionByName(others).select("trusted", _words("text").alias("words"))
+    known = known.withColumn("trusted", F.lit(1))
+    if known.count() <= SENT_IDS:
+        marked = texts.join(F.broadcast(known), "doc_id", "left").select("trusted", "text")
+    else:
+        # Only documents that the filter lets through can be trusted; all others are counted where they are read.
+        tested = HashFilter(known.select(F.col("doc_id").alias("key"))).test(texts, F.col("doc_id"), "possible")
+        others = tested.where("NOT possible").select(F.lit(None).cast("int").alias("trusted"), "text")
+        marked = tested.where("possible").join(known, "doc_id", "left").select("trusted", "text").unionByName(others)
+    words = marked.select("trusted", _words("text").alias("words"))
     counts = _slots(words, "trusted").where("slot IS NOT NULL").groupBy("slot")
     counts = stored(counts.agg(F.count("*").alias("raw"), F.count("trusted").alias("target")), "ngram-counts")
     total = counts.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).first()
