@@ -60,6 +60,21 @@ def _draws(seed: Column, stream: Column, idx: Column) -> tuple[Column, Column]:
     return key, value
 
 
+def _positions(spark: SparkSession, requests: DataFrame, chunk: int) -> DataFrame:
+    """``requests`` with a row for every ``idx`` from 0 to below ``size``, spread over tasks."""
+    c = F.col
+    n_chunks = F.ceil(c("size") / F.lit(chunk)).cast("bigint")
+    chunks = requests.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)))
+    total_chunks = chunks.agg(F.count(F.lit(1))).first()[0]
+    # Spread the (small) chunk rows over tasks explicitly: adaptive coalescing
+    # would otherwise pack these few bytes, and so all the work, into one task.
+    parts = max(1, min(int(total_chunks), spark.sparkContext.defaultParallelism * 4))
+    spread = chunks.repartition(parts, "spec_id", "chunk")
+    start = c("chunk") * F.lit(chunk)
+    end = F.least(start + F.lit(chunk), c("size")) - 1
+    return spread.withColumn("idx", F.explode(F.sequence(start, end)))
+
+
 def generate(spark: SparkSession, specs: DataFrame, run_seed: int | None = None, chunk: int = CHUNK) -> DataFrame:
     """Rows (spec_id, sweep, size, idx, key, value) for every valid request.
 
@@ -86,19 +101,22 @@ def generate(spark: SparkSession, specs: DataFrame, run_seed: int | None = None,
             "stream"
         ),
     )
-    n_chunks = F.ceil(c("size") / F.lit(chunk)).cast("bigint")
-    chunks = valid.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)))
-    total_chunks = chunks.agg(F.count(F.lit(1))).first()[0]
-    # Spread the (small) chunk rows over tasks explicitly: adaptive coalescing
-    # would otherwise pack these few bytes, and so all the work, into one task.
-    parts = max(1, min(int(total_chunks), spark.sparkContext.defaultParallelism * 4))
-    spread = chunks.repartition(parts, "spec_id", "chunk")
-    start = c("chunk") * F.lit(chunk)
-    end = F.least(start + F.lit(chunk), c("size")) - 1
-    rows = spread.withColumn("idx", F.explode(F.sequence(start, end)))
+    rows = _positions(spark, valid, chunk)
     key, value = _draws(c("seed_used"), c("stream"), c("idx"))
     return rows.select("spec_id", "sweep", "size", "idx", key.alias("key"), value.alias("value"))
 
 
 def pair_text(df: DataFrame) -> Column:
     return F.concat_ws(" ", F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def shuffled_ranges(spark: SparkSession, specs: DataFrame, run_seed: int, chunk: int = CHUNK) -> DataFrame:
+    """Every integer ``n`` from 1 to ``num_pairs`` of each request that asks for any, with a random ``draw``.
+
+    Sorted by ``draw`` and ``n`` they are a shuffled range, the same on every run
+    for a seeded request; others draw from ``run_seed``.
+    """
+    seed = F.coalesce("seed", F.lit(run_seed)).alias("seed_used")
+    rows = _positions(spark, specs.where("num_pairs >= 1").select("spec_id", F.col("num_pairs").alias("size"), seed), chunk)
+    n = F.col("idx") + 1
+    return rows.select("spec_id", n.alias("n"), F.xxhash64("seed_used", "spec_id", F.lit("place"), n).alias("draw"))

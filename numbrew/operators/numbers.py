@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from numbrew.functions.factors import factor_batches
 from numbrew.functions.parsing import canonical_number, unsigned_value
 from numbrew.functions.primes import is_prime
 from numbrew.operators.lines import LINE_KEY, distinct_lines
@@ -62,3 +63,9 @@ def filter_primes(numbers: DataFrame, col: str = "n") -> DataFrame:
 def normalized_numbers(lines: DataFrame) -> DataFrame:
     """Valid lines in canonical decimal text: file_id, line_no, line."""
     return valid_numbers(lines).select("file_id", "line_no", canonical_number(F.col("n")).alias("line"))
+
+
+def factor_numbers(lines: DataFrame) -> DataFrame:
+    """The prime factors of every distinct valid number from 2 on: ``n``, ``p`` and ``exponent``."""
+    values = lines.select(unsigned_value(F.col("line")).alias("n")).where("n >= 2").distinct()
+    return values.mapInPandas(factor_batches, "n bigint, p bigint, exponent bigint")

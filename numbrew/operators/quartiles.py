@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from numbrew.operators.aggregates import value_counts_by_key
+from numbrew.operators.pairs import counted_pairs
 from numbrew.sinks.storage import stored
 
 
@@ -42,3 +43,18 @@ def value_quartiles_by_key(pairs: DataFrame) -> DataFrame:
     found = ranked.groupBy("key").agg(quartile(1, "q1"), quartile(2, "median"), quartile(3, "q3"))
     whole = parts.groupBy("key").agg(F.sum("in_part").alias("cnt"), F.min("least").alias("min_value"), F.max("most").alias("max_value"))
     return whole.join(found, "key").select("key", "cnt", "min_value", "q1", "median", "q3", "max_value")
+
+
+def value_outlier_lines(pair_lines: DataFrame) -> DataFrame:
+    """The valid pair lines whose value lies more than one and a half quartile ranges outside the quartiles of its key.
+
+    Columns: ``file_id``, ``line_no``, ``key``, ``value``, ``q1`` and ``q3``.
+    """
+    pairs = counted_pairs(pair_lines).where("value IS NOT NULL")
+    limits = stored(value_quartiles_by_key(pairs).select("key", "q1", "q3"), "key-quartiles")
+    # Twice the limits, as decimals: 64 bits don't hold them.
+    wide = {c: F.col(c).cast("decimal(22,0)") for c in ("value", "q1", "q3")}
+    below = 2 * wide["value"] + 3 * wide["q3"] < 5 * wide["q1"]
+    above = 2 * wide["value"] + 3 * wide["q1"] > 5 * wide["q3"]
+    outside = pairs.join(limits, "key").where(below | above)
+    return outside.select("file_id", "line_no", "key", "value", "q1", "q3").dropDuplicates(["file_id", "line_no"])

@@ -20,10 +20,11 @@ from numbrew.functions.parsing import canonical_number, pair_key_value, pair_val
 from numbrew.operators.aggregates import rounded_mean, sum_count_by_key, with_mean
 from numbrew.operators.copies import aggregate_once, with_copies
 from numbrew.operators.numbers import flag_primes, valid_numbers
+from numbrew.operators.ordering import numbered
 from numbrew.operators.pairs import counted_pairs, invalid_pair_lines
 from numbrew.sinks import storage
 from numbrew.sinks.text import label_column, publish, run_label, run_stamp
-from numbrew.sources.text import S3, object_lines, unplaced_lines
+from numbrew.sources.text import S3, data_set_lines, object_lines, unplaced_lines
 
 PRIME_ORDER = ("file_id", "line_no")
 
@@ -87,6 +88,38 @@ def prime_job(
     return RunResult(label, final, count, primes)
 
 
+def sort_numbers_job(spark: SparkSession, number_lines: DataFrame, out_base: str, run_time: datetime, overwrite: bool = False) -> RunResult:
+    """All valid numbers in ascending order, one per line; files in name order give the whole sequence.
+
+    Result rows: ``pos``, the place from 1, and ``n``.  Equal numbers on different
+    lines take a place each, and however many there are, they are spread over tasks.
+    """
+    placed = storage.stored(numbered(valid_numbers(number_lines), ["n", "file_id", "line_no"]).select("pos", "n"), "sorted-numbers")
+    count = placed.count()
+    label = run_label(count, run_time)
+    final = storage.join(out_base, label)
+
+    def write(path: str, mode: str) -> None:
+        placed.orderBy("pos").select(canonical_number(F.col("n")).alias("line")).write.mode(mode).text(path)
+
+    publish(spark, final, write, overwrite)
+    return RunResult(label, final, count, placed)
+
+
+def prime_job_per_set(spark: SparkSession, folder: str, by: str, out_dir: str, run_time: datetime, overwrite: bool = False) -> RunResult:
+    """The prime job once for each text data set under ``<folder>/<by>=<set>/``, all in one run.
+
+    Outputs are laid out as those of ``prime_job_per_file``, with the set as
+    ``file_id``.  Result rows: ``by``, ``pos`` (the line's place in its set) and ``n``.
+    """
+    lines = data_set_lines(spark, folder, by).select(F.col(by).alias("file_id"), F.col("pos").alias("line_no"), "line")
+    counted = storage.stored(lines.withColumn("n", unsigned_value(F.col("line"))).drop("line"), "set-numbers")
+    valid_lines = counted.groupBy("file_id").agg(F.count("n").alias("valid_lines"))
+    run = _write_primes_per_file(spark, valid_lines.select("file_id"), counted.where("n IS NOT NULL"), valid_lines, out_dir, run_time, overwrite)
+    run.rows = run.rows.select(F.col("file_id").alias(by), F.col("line_no").alias("pos"), "n")
+    return run
+
+
 def mean_job(
     spark: SparkSession,
     pair_lines: DataFrame,

@@ -46,6 +46,11 @@ def flag_primes(spark: SparkSession, root: str) -> DataFrame:
     return numbers.flag_primes(numbers.valid_numbers(_landing(spark, root).number_lines()))
 
 
+def factor_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The prime factors of every distinct valid number, which show why the prime job kept or dropped it."""
+    return numbers.factor_numbers(_landing(spark, root).number_lines())
+
+
 def split_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every pair line cut into its space-separated fields."""
     return pairs.split_pair_tokens(_landing(spark, root).pair_lines())
@@ -113,6 +118,17 @@ def value_quartiles_by_key(spark: SparkSession, root: str) -> DataFrame:
     return quartiles.value_quartiles_by_key(pairs.counted_pairs(_landing(spark, root).pair_lines()))
 
 
+def value_outlier_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The pair lines whose value lies far outside the usual range of its key, and so spoils its mean."""
+    return quartiles.value_outlier_lines(_landing(spark, root).pair_lines())
+
+
+def duplicate_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """For every upload, the earliest one with the same text: jobs over both would count its lines twice."""
+    land = _landing(spark, root)
+    return uploads.duplicate_uploads(land.objects(), land.number_lines(), land.pair_lines())
+
+
 def shuffled_range_check(spark: SparkSession, root: str) -> DataFrame:
     """Per numbers file, whether it holds all integers from 1 to its length, and what is missing, repeated or foreign."""
     land = _landing(spark, root)
@@ -189,6 +205,11 @@ def mean_job_strict(spark: SparkSession, root: str) -> DataFrame:
     return run_mean_job(spark, root, _out(spark, "mean_job_strict"), RUN_TIME, strict=True).rows
 
 
+def sort_numbers_job(spark: SparkSession, root: str) -> DataFrame:
+    """All valid numbers written as one ascending sequence, each with its place."""
+    return jobs.sort_numbers_job(spark, _landing(spark, root).number_lines(), _out(spark, "sort_numbers_job"), RUN_TIME).rows
+
+
 def prime_job_per_file(spark: SparkSession, root: str) -> DataFrame:
     """The prime job once per numbers file, each under its own label."""
     land = _landing(spark, root)
@@ -271,6 +292,17 @@ def generate_and_mean_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.strict_mean_job_per_set(spark, lines, storage.join(out, "means"), RUN_TIME, by="spec_id").rows
 
 
+def generate_and_prime_job(spark: SparkSession, root: str) -> DataFrame:
+    """The prime job's full cycle: store a shuffled range of numbers for each request as text, read it and extract the primes."""
+    from numbrew.operators.generate import shuffled_ranges
+
+    rows = shuffled_ranges(spark, _landing(spark, root).gen_specs(), GEN_SEED)
+    out = _out(spark, "generate_and_prime_job")
+    text = rows.orderBy("spec_id", "draw", "n").select("spec_id", F.col("n").cast("string").alias("line"))
+    text.write.partitionBy("spec_id").text(storage.join(out, "numbers"))
+    return jobs.prime_job_per_set(spark, storage.join(out, "numbers"), "spec_id", storage.join(out, "primes"), RUN_TIME).rows
+
+
 def gen_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     """One data set per size of each sweep, smaller sets prefixes of larger ones."""
     from numbrew.operators.generate import generate, pair_text
@@ -305,6 +337,19 @@ def merge_sum_count_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merged_state(spark, state_dir)
 
 
+def prime_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """All distinct primes with where each first appeared, from two runs that add every file once."""
+    from numbrew.plans import catalog
+
+    land = _landing(spark, root)
+    objects, table_dir = land.objects(), _out(spark, "prime_catalog")
+    cut = _upload_cut(objects)
+    if cut is not None:
+        catalog.add_primes(spark, objects.where(F.col("uploaded_at").cast("double") <= F.lit(cut)), land.number_lines(), table_dir)
+    catalog.add_primes(spark, objects, land.number_lines(), table_dir)
+    return catalog.prime_catalog(spark, table_dir)
+
+
 def latest_object_means(spark: SparkSession, root: str) -> DataFrame:
     """Per-key means of each pairs object's current version, refreshed as uploads arrive."""
     from numbrew.plans.state import MEANS_SCHEMA, read_rows, refresh_latest_object_means

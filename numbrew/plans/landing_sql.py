@@ -190,3 +190,18 @@ SELECT file_id, 'numbers' AS kind, count(n) AS valid_lines, count(*) - count(n)
 UNION ALL
 SELECT file_id, 'pairs' AS kind, count(*) FILTER (WHERE k IS NOT NULL AND v IS NOT NULL) AS valid_lines,
        count(*) FILTER (WHERE k IS NULL OR v IS NULL) AS invalid_lines FROM pparsed GROUP BY file_id"""
+
+SORTED_NUMBERS = f"""WITH {NUMBER_CTES}
+SELECT row_number() OVER (ORDER BY n) AS pos, n FROM nparsed WHERE n IS NOT NULL"""
+
+VALUE_OUTLIER_LINES = f"""WITH {PAIR_CTES}, quartiles AS ({VALUE_QUARTILES_BY_KEY})
+SELECT file_id, line_no, key, value, q1, q3 FROM pairs JOIN quartiles USING (key)
+WHERE 2 * CAST(value AS HUGEINT) < 5 * CAST(q1 AS HUGEINT) - 3 * CAST(q3 AS HUGEINT)
+   OR 2 * CAST(value AS HUGEINT) > 5 * CAST(q3 AS HUGEINT) - 3 * CAST(q1 AS HUGEINT)"""
+
+DUPLICATE_UPLOADS = """WITH lines AS (
+  SELECT DISTINCT 'numbers' AS kind, file_id, line_no, line FROM number_lines
+  UNION ALL SELECT DISTINCT 'pairs', file_id, line_no, line FROM pair_lines),
+texts AS (SELECT kind, file_id, count(*) AS lines, list(line ORDER BY line_no) AS body FROM lines GROUP BY ALL)
+SELECT file_id, lines, first_value(file_id) OVER (PARTITION BY kind, body ORDER BY uploaded_at, file_id) AS first_file_id
+FROM texts JOIN source_objects USING (kind, file_id)"""

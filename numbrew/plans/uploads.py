@@ -1,4 +1,4 @@
-"""Means over time: kept by upload day as lines land late, and compared between uploads of one object."""
+"""Uploads over time: means by upload day as lines land late, changes between uploads, and uploads that repeat a text."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from numbrew.operators.aggregates import sum_count_by_key, with_mean
+from numbrew.operators.copies import aggregate_once, with_copies
 from numbrew.operators.pairs import counted_pairs
 from numbrew.sinks import storage
-from numbrew.sources.landing import PAIRS
+from numbrew.sinks.storage import stored
+from numbrew.sources.landing import NUMBERS, PAIRS
 
 DAILY_MEANS = "key bigint, cnt bigint, mean double, day date"
 
@@ -68,3 +70,28 @@ def reupload_mean_changes(objects: DataFrame, pair_lines: DataFrame) -> DataFram
         named_struct('version', next_file_id, 'old_mean', mean, 'new_mean', CAST(NULL AS double))), s -> s.version IS NOT NULL))"""
     both = means.select("key", F.expr(sides)).groupBy("version", "key").agg(F.max("old_mean").alias("old_mean"), F.max("new_mean").alias("new_mean"))
     return both.join(versions, F.col("version") == F.col("file_id")).select("file_id", "prev_file_id", "key", "old_mean", "new_mean")
+
+
+def _text_digests(lines: DataFrame) -> DataFrame:
+    """Per file its number of ``lines`` and a ``digest`` of their texts and places.
+
+    The digest adds up hashes of single lines, so the lines of a file are neither
+    sorted nor brought together.  Two hashes are summed in pieces of 21 bits, which
+    leaves room for 2^42 lines.
+    """
+    hashes = [F.xxhash64(F.lit(i), "line_no", "line") for i in range(2)]
+    pieces = {f"h{i}{k}": F.sum(F.shiftrightunsigned(h, 21 * k).bitwiseAND(F.lit((1 << 21) - 1))) for i, h in enumerate(hashes) for k in range(3)}
+    summed = aggregate_once(with_copies(lines.select("file_id", "line_no", "line")), ["file_id"], lines=F.count("*"), **pieces)
+    return summed.select("file_id", "lines", F.struct(*pieces).alias("digest"))
+
+
+def duplicate_uploads(objects: DataFrame, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
+    """For every upload with lines, the earliest upload of its kind with the same text: ``file_id``, ``lines``, ``first_file_id``.
+
+    Texts are the same if they have equal lines in the same places.
+    """
+    texts = _text_digests(number_lines).withColumn("kind", F.lit(NUMBERS)).unionByName(_text_digests(pair_lines).withColumn("kind", F.lit(PAIRS)))
+    uploads = stored(objects.select("file_id", "kind", "uploaded_at").join(texts, ["file_id", "kind"]), "upload-digests")
+    text = ["kind", "lines", "digest"]
+    first = uploads.groupBy(*text).agg(F.min(F.struct("uploaded_at", "file_id")).alias("first"))
+    return uploads.join(first, text).select("file_id", "lines", F.col("first.file_id").alias("first_file_id"))

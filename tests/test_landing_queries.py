@@ -33,6 +33,9 @@ CHECKS = [
     (L.dedupe_line_rows, S.DEDUPE_LINE_ROWS),
     (L.rewrite_pairs_in_k_files, S.REWRITE_PAIRS),
     (L.validate_gen_specs, S.VALID_GEN_SPECS),
+    (L.sort_numbers_job, S.SORTED_NUMBERS),
+    (L.value_outlier_lines, S.VALUE_OUTLIER_LINES),
+    (L.duplicate_uploads, S.DUPLICATE_UPLOADS),
 ]
 
 
