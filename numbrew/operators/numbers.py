@@ -68,4 +68,7 @@ def normalized_numbers(lines: DataFrame) -> DataFrame:
 def factor_numbers(lines: DataFrame) -> DataFrame:
     """The prime factors of every distinct valid number from 2 on: ``n``, ``p`` and ``exponent``."""
     values = lines.select(unsigned_value(F.col("line")).alias("n")).where("n >= 2").distinct()
-    return values.mapInPandas(factor_batches, "n bigint, p bigint, exponent bigint")
+    # The values are few bytes but much work: adaptive coalescing would leave them to one task.
+    spark = lines.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return values.repartition(tasks, "n").mapInPandas(factor_batches, "n bigint, p bigint, exponent bigint")
