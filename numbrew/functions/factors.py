@@ -1,18 +1,21 @@
-"""Prime factors of signed 64-bit integers, found for whole arrays at once.
+"""Prime factors of signed 64-bit integers.
 
-Small primes are divided out first.  What is left is prime, or is split by
-Pollard's rho in Brent's form: all numbers of a batch take each step together in
-Montgomery form, and drop out as soon as a divisor shows.
+Small primes are divided out of whole arrays, and what is left is tested for
+primality as an array.  The few composites that remain are split one by one by
+Pollard's rho in Brent's form, which takes tens of thousands of short steps for the
+hardest of them: too many to take in NumPy for a handful of numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
+from math import gcd
 
 import numpy as np
 import pandas as pd
 
-from numbrew.functions.primes import Montgomery, is_prime_array, sieve
+from numbrew.functions.primes import is_prime_array, sieve
 
 #: Primes below this limit are divided out one by one.
 TRIAL_LIMIT = 1000
@@ -20,53 +23,27 @@ TRIAL_LIMIT = 1000
 BLOCK = 128
 
 
-def _step(field: Montgomery, y: np.ndarray, shift: np.ndarray) -> np.ndarray:
-    return field.plus(field.times(y, y), shift)
-
-
-def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.where(a > b, a - b, b - a)
-
-
-def _first_divisor(n: np.ndarray, x: np.ndarray, y: np.ndarray, c: int, steps: int) -> np.ndarray:
-    """The first common divisor above 1 within ``steps`` single steps."""
-    field, found = Montgomery(n), np.ones_like(n)
-    shift = field.held(c)
-    for _ in range(steps):
-        y = _step(field, y, shift)
-        found = np.where(found == 1, np.gcd(_distance(x, y), n), found)
-    return found
-
-
-def _rho(n: np.ndarray, c: int) -> np.ndarray:
-    """A divisor above 1 of each odd composite ``n``; the number itself where the sequence of ``c`` shows no other."""
-    divisors, left, field = n.copy(), np.arange(len(n)), Montgomery(n)
-    y, shift, length = field.held(2), field.held(c), 1
-    while True:
-        x, walked = y, 0
-        while walked < length:
-            steps, start, product = min(BLOCK, length - walked), y, field.one
-            for _ in range(steps):
-                y = _step(field, y, shift)
-                product = field.times(product, _distance(x, y))
-            walked += steps
-            hit = np.gcd(product, field.n) != 1
-            if hit.any():
-                divisors[left[hit]] = _first_divisor(field.n[hit], x[hit], start[hit], c, steps)
-                if hit.all():
-                    return divisors
-                left, x, y, shift = left[~hit], x[~hit], y[~hit], shift[~hit]
-                field = Montgomery(field.n[~hit])
-        length *= 2
-
-
-def _proper_divisors(n: np.ndarray) -> np.ndarray:
-    """A divisor other than 1 and n of each odd composite."""
-    found, left, c = n.copy(), np.arange(len(n)), 1
-    while len(left):
-        found[left] = _rho(n[left], c)
-        left, c = left[found[left] == n[left]], c + 1
-    return found
+def _divisor(n: int) -> int:
+    """A divisor of an odd composite other than 1 and itself."""
+    for c in count(1):  # each c gives another sequence, in case one shows only n itself
+        y, length, divisor = 2, 1, 1
+        while divisor == 1:
+            x, walked = y, 0
+            while walked < length and divisor == 1:
+                start, product = y, 1
+                for _ in range(min(BLOCK, length - walked)):
+                    y = (y * y + c) % n
+                    product = product * (x - y) % n
+                divisor = gcd(product, n)
+                walked += BLOCK
+            length *= 2
+        if divisor == n:  # several divisors met in one block: walk it again step by step
+            y, divisor = start, 1
+            while divisor == 1:
+                y = (y * y + c) % n
+                divisor = gcd(x - y, n)
+        if divisor < n:
+            return divisor
 
 
 def prime_factors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +65,7 @@ def prime_factors(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
         at.append(index[prime])
         primes.append(rest[prime])
         index, rest = index[~prime], rest[~prime]
-        part = _proper_divisors(rest.astype(np.uint64)).astype(np.int64)
+        part = np.array([_divisor(n) for n in rest.tolist()], dtype=np.int64)
         index, rest = np.concatenate([index, index]), np.concatenate([part, rest // part])
     if not at:
         return (np.zeros(0, dtype=np.int64),) * 3

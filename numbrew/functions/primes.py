@@ -116,7 +116,7 @@ def _high_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a1 * b1 + (cross >> _32) + (other >> _32) + (middle >> _32)
 
 
-class Montgomery:
+class _Montgomery:
     """Products modulo odd n < 2^63, of numbers held as x * 2^64 mod n."""
 
     def __init__(self, n: np.ndarray):
@@ -137,16 +137,13 @@ class Montgomery:
         carried = _high_product(low * self.negative, self.n) + (low != _0)
         return self._reduced(_high_product(a, b) + carried)
 
-    def plus(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return self._reduced(a + b)
-
     def held(self, x: int) -> np.ndarray:
         return self.times(np.full_like(self.n, x), self.square)
 
 
 def _strong_probable_primes(n: np.ndarray, base: int) -> np.ndarray:
     """Whether each odd n with base < n < 2^63 passes the Miller-Rabin test to the base."""
-    field = Montgomery(n)
+    field = _Montgomery(n)
     twos = np.bitwise_count((n - _1 & (_0 - (n - _1))) - _1).astype(np.uint64)  # how often 2 divides n - 1
     odd, minus_one = n - _1 >> twos, n - field.one
     x, power = field.one, field.held(base)
