@@ -5,29 +5,39 @@ Each job reads them with ``readStream`` and a declared schema, drops repeated
 deliveries of a line, and keeps its progress in a checkpoint folder, so it
 can be stopped and restarted without losing or double counting a line.
 
-De-duplication keeps the key of every line seen in the stream's state, so a copy
-of any age is recognised and a line may arrive however late.  That state grows
-with the lines; sessions with large streams should keep it on disk by setting
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+Every line seen is remembered for good, so a copy of any age is recognised and a
+line may arrive however late.  A line takes one bit: each batch writes the places
+of its lines, 64 to an integer, and joins only these integers with the earlier
+ones.  What comes out is a table of the lines that were delivered before; all
+others stay in the tasks that read them.
 
 Outputs written from ``foreachBatch`` go to one folder per batch id with
 overwrite, so replaying a batch after a failure rewrites the same folder:
-each line is stored once.
+each line is stored once.  Running results are kept the same way: a batch adds
+its own to those of the batch before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numbrew.functions.exact import combined_total, exact_mean, limb_sums
+from numbrew.functions.exact import exact_mean
 from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
 from numbrew.functions.primes import is_prime
+from numbrew.operators.aggregates import merge_sum_counts, sum_count_by_key
+from numbrew.operators.copies import repeated_lines
+from numbrew.operators.pairs import counted_pairs
 from numbrew.sinks import storage
+from numbrew.sinks.storage import stored
 from numbrew.sources.landing import LINE_SCHEMA, NUMBERS, PAIRS
 
+#: Batches after which the places of all lines are written in one folder.
+MERGED = 10
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -50,10 +60,6 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def distinct_line_stream(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["file_id", "line_no"])
-
-
 def _batch_dir(base: str, name: str, batch_id: int) -> str:
     return storage.join(base, name, f"batch_id={batch_id}")
 
@@ -65,72 +71,91 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _run_batches(spark: SparkSession, run: StreamRun, write_batch: Callable[[DataFrame, int], None]) -> None:
+    lines = read_line_stream(spark, run.source, run.max_files_per_trigger).select("file_id", "line_no", "line")
+    _run_until_caught_up(lines.writeStream.foreachBatch(write_batch), run.checkpoint)
+
+
+def _places(run: StreamRun) -> str:
+    return storage.join(run.output, "places")
+
+
+def _with_state(rows: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """``rows`` of a batch with the running result that the batch before it wrote."""
+    if batch_id == 0:
+        return rows
+    return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(_batch_dir(output, "state", batch_id - 1)))
+
+
+def new_lines(batch: DataFrame, places: str, batch_id: int, by: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The rows of a batch whose line no earlier batch had, one for each line.
+
+    ``by`` and ``line_no`` name a line.  The places of all lines are kept under
+    ``places``; every tenth batch writes those of its predecessors again, so few
+    folders are read however long the stream runs.
+    """
+    spark, line, block = batch.sparkSession, [*by, "line_no"], [*by, "first"]
+    place = F.pmod("line_no", F.lit(64))
+    bit = F.expr("shiftleft(1L, CAST(pmod(line_no, 64) AS int))")
+    now = stored(batch.groupBy(*by, (F.col("line_no") - place).alias("first")).agg(F.bit_or(bit).alias("seen")), "places")
+    folders = [_batch_dir(places, "lines", i) for i in range(max(0, batch_id - 1) // MERGED * MERGED, batch_id)]
+    past = spark.read.schema(now.schema).parquet(*folders) if folders else now.limit(0)
+    kept = now if batch_id % MERGED else past.unionByName(now).groupBy(*block).agg(F.bit_or("seen").alias("seen"))
+    kept.write.mode("overwrite").parquet(_batch_dir(places, "lines", batch_id))
+
+    both = now.join(past.withColumnRenamed("seen", "before"), block).select(*block, F.expr("seen & before").alias("seen")).where("seen <> 0")
+    old = both.select(*block, F.explode(F.expr("filter(sequence(0, 63), i -> getbit(seen, i) = 1)")).alias("place"))
+    old = stored(old.select(*by, (F.col("first") + F.col("place")).alias("line_no")).distinct(), "old-lines")
+    repeated = stored(repeated_lines(batch, by).select(*line).join(old, line, "left_anti"), "repeated-lines")
+    once = batch.join(old.unionByName(repeated), line, "left_anti")
+    return once.unionByName(batch.join(repeated, line, "left_semi").dropDuplicates(line))
+
+
 def pair_ingest(spark: SparkSession, run: StreamRun) -> None:
     """Parse pair lines into ``<output>/pairs`` (file_id, line_no, key, value)
     and send invalid lines to ``<output>/quarantine`` (file_id, line_no, line)."""
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
-    key, value = pair_key_value(F.col("line"))
-    parsed = lines.select(
-        "file_id", "line_no", "line", key.alias("key"), value.alias("value"), pair_valid(key, value).alias("valid")
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.col("valid")).select("file_id", "line_no", "key", "value").write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(run.output, "pairs", batch_id))
-        batch.where(~F.col("valid")).select("file_id", "line_no", "line").write.mode("overwrite").parquet(
-            _batch_dir(run.output, "quarantine", batch_id)
-        )
-        batch.unpersist()
+        lines = new_lines(batch, _places(run), batch_id)
+        key, value = pair_key_value(F.col("line"))
+        parsed = lines.select("file_id", "line_no", key.alias("key"), value.alias("value"))
+        parsed.where(pair_valid(F.col("key"), F.col("value"))).write.mode("overwrite").parquet(_batch_dir(run.output, "pairs", batch_id))
+        bad = lines.where(~pair_valid(key, value))
+        bad.write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
 
-    _run_until_caught_up(parsed.writeStream.foreachBatch(write_batch), run.checkpoint)
+    _run_batches(spark, run, write_batch)
 
 
 def prime_stream(spark: SparkSession, run: StreamRun) -> None:
     """Append each prime line once to ``<output>/primes`` (file_id, line_no, n);
     invalid lines go to ``<output>/quarantine``."""
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
-    parsed = lines.select("file_id", "line_no", "line", unsigned_value(F.col("line")).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        valid = batch.where(F.col("n").isNotNull())
-        valid.where(is_prime(F.col("n"))).select("file_id", "line_no", "n").write.mode("overwrite").parquet(
-            _batch_dir(run.output, "primes", batch_id)
-        )
-        batch.where(F.col("n").isNull()).select("file_id", "line_no", "line").write.mode("overwrite").parquet(
-            _batch_dir(run.output, "quarantine", batch_id)
-        )
-        batch.unpersist()
+        lines = new_lines(batch, _places(run), batch_id)
+        number = unsigned_value(F.col("line"))
+        valid = lines.select("file_id", "line_no", number.alias("n")).where("n IS NOT NULL")
+        valid.where(is_prime(F.col("n"))).write.mode("overwrite").parquet(_batch_dir(run.output, "primes", batch_id))
+        lines.where(number.isNull()).write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
 
-    _run_until_caught_up(parsed.writeStream.foreachBatch(write_batch), run.checkpoint)
+    _run_batches(spark, run, write_batch)
 
 
 def mean_stream(spark: SparkSession, run: StreamRun) -> None:
-    """Keep per-key exact sums and counts in streaming state.
+    """Keep per-key exact sums and counts up to date.
 
-    Each batch writes the full per-key state (a few rows per key) to
+    Each batch writes the sums of all lines so far (one row per key) to
     ``<output>/state/batch_id=<n>``; the newest folder is the current result.
     Invalid lines go to ``<output>/quarantine``.
     """
-    lines = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
-    key, value = pair_key_value(F.col("line"))
-    parsed = lines.select(key.alias("key"), value.alias("value")).where(pair_valid(F.col("key"), F.col("value")))
-    sums = parsed.groupBy("key").agg(*limb_sums(F.col("value")), F.count("value").alias("cnt"))
 
-    def write_state(batch: DataFrame, batch_id: int) -> None:
-        batch.select("key", combined_total().alias("total"), "cnt").write.mode(
-            "overwrite"
-        ).parquet(_batch_dir(run.output, "state", batch_id))
-
-    _run_until_caught_up(sums.writeStream.outputMode("complete").foreachBatch(write_state), run.checkpoint)
-    quarantine = distinct_line_stream(read_line_stream(spark, run.source, run.max_files_per_trigger))
-    bad = quarantine.where(~pair_valid(*pair_key_value(F.col("line")))).select("file_id", "line_no", "line")
-    _run_until_caught_up(
-        bad.writeStream.format("parquet").option("path", storage.join(run.output, "quarantine")),
-        run.checkpoint + "-quarantine",
-    )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = new_lines(batch, _places(run), batch_id)
+        bad = lines.where(~pair_valid(*pair_key_value(F.col("line"))))
+        bad.write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
+        sums = sum_count_by_key(counted_pairs(lines.withColumn("copies", F.lit(1))))
+        merge_sum_counts(_with_state(sums, run.output, batch_id)).write.mode("overwrite").parquet(_batch_dir(run.output, "state", batch_id))
+
+    _run_batches(spark, run, write_batch)
 
 
 def latest_batch(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -156,20 +181,23 @@ def validation_count_stream(spark: SparkSession, numbers: StreamRun, pairs_sourc
     state (one row per file) is written per batch under ``<output>/state``.
     """
     nums = read_line_stream(spark, numbers.source, numbers.max_files_per_trigger).select(
-        F.lit(NUMBERS).alias("kind"), "file_id", "line_no", "loaded_at", unsigned_value(F.col("line")).isNotNull().alias("valid")
+        F.lit(NUMBERS).alias("kind"), "file_id", "line_no", unsigned_value(F.col("line")).isNotNull().alias("valid")
     )
     prs = read_line_stream(spark, pairs_source, numbers.max_files_per_trigger).select(
-        F.lit(PAIRS).alias("kind"), "file_id", "line_no", "loaded_at", pair_valid(*pair_key_value(F.col("line"))).alias("valid")
-    )
-    lines = nums.unionByName(prs).dropDuplicates(["kind", "file_id", "line_no"])
-    counts = lines.groupBy("file_id", "kind").agg(
-        F.count_if(F.col("valid")).alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines")
+        F.lit(PAIRS).alias("kind"), "file_id", "line_no", pair_valid(*pair_key_value(F.col("line"))).alias("valid")
     )
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(numbers.output, "state", batch_id))
+        lines = new_lines(batch, _places(numbers), batch_id, by=("kind", "file_id"))
+        counts = lines.groupBy("file_id", "kind").agg(
+            F.count_if(F.col("valid")).alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines")
+        )
+        counts = _with_state(counts, numbers.output, batch_id).groupBy("file_id", "kind").agg(
+            F.sum("valid_lines").alias("valid_lines"), F.sum("invalid_lines").alias("invalid_lines")
+        )
+        counts.write.mode("overwrite").parquet(_batch_dir(numbers.output, "state", batch_id))
 
-    _run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(write_state), numbers.checkpoint)
+    _run_until_caught_up(nums.unionByName(prs).writeStream.foreachBatch(write_state), numbers.checkpoint)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -53,3 +53,14 @@ def stream_run(spark, out_dir, batches):
     for i in range(batches):
         deliver(spark, f"{out_dir}/in", i)
     return S.StreamRun(f"{out_dir}/in", f"{out_dir}/checkpoint", f"{out_dir}/out", max_files_per_trigger=1)
+
+
+def test_mean_stream_remembers_lines_as_bits(spark, out_dir):
+    run = stream_run(spark, out_dir, 13)
+    S.mean_stream(spark, run)
+    got = {r.key: (int(r.total), r.cnt) for r in S.mean_stream_result(spark, run.output).collect()}
+    values = [n for n in range(1, 141) if n % 70]
+    assert got == {k: (13 * sum(n for n in values if n % 2 == k), 13 * sum(n % 2 == k for n in values)) for k in (0, 1)}
+    assert not os.path.exists(f"{run.checkpoint}/state")
+    places = spark.read.parquet(f"{run.output}/places/lines")
+    assert places.where("batch_id = 10").count() == 11 * 3 and places.where("batch_id = 12").count() <= 3 + 4
