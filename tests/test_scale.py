@@ -64,3 +64,13 @@ def test_mean_stream_remembers_lines_as_bits(spark, out_dir):
     assert not os.path.exists(f"{run.checkpoint}/state")
     places = spark.read.parquet(f"{run.output}/places/lines")
     assert places.where("batch_id = 10").count() == 11 * 3 and places.where("batch_id = 12").count() <= 3 + 4
+
+
+def test_pair_ingest_keeps_no_state_of_lines(spark, out_dir):
+    run = stream_run(spark, out_dir, 3)
+    S.pair_ingest(spark, run)
+    pairs = spark.read.parquet(f"{run.output}/pairs").select("file_id", "line_no", "key", "value").collect()
+    assert sorted(map(tuple, pairs)) == [(f, n, n % 2, n) for f in range(3) for n in range(1, 141) if n % 70]
+    bad = spark.read.parquet(f"{run.output}/quarantine").select("file_id", "line_no", "line").collect()
+    assert sorted(map(tuple, bad)) == [(f, n, "x") for f in range(3) for n in (70, 140)]
+    assert not os.path.exists(f"{run.checkpoint}/state")
