@@ -74,3 +74,12 @@ def test_pair_ingest_keeps_no_state_of_lines(spark, out_dir):
     bad = spark.read.parquet(f"{run.output}/quarantine").select("file_id", "line_no", "line").collect()
     assert sorted(map(tuple, bad)) == [(f, n, "x") for f in range(3) for n in (70, 140)]
     assert not os.path.exists(f"{run.checkpoint}/state")
+
+
+def test_validation_counts_keep_no_state_of_lines(spark, out_dir):
+    run = stream_run(spark, out_dir, 3)
+    # the same places hold number lines too, which are lines of their own
+    S.validation_count_stream(spark, run, run.source)
+    got = S.latest_batch(spark, f"{run.output}/state").select("file_id", "kind", "valid_lines", "invalid_lines").collect()
+    assert sorted(map(tuple, got)) == [(f, *c) for f in range(3) for c in (("numbers", 0, 140), ("pairs", 138, 2))]
+    assert not os.path.exists(f"{run.checkpoint}/state")
