@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
+from numbrew.operators.copies import aggregate_once, with_copies
 from numbrew.operators.numbers import flag_primes, valid_numbers
 from numbrew.operators.pairs import parse_pair_lines
 from numbrew.sources.landing import NUMBERS, PAIRS
@@ -20,14 +21,8 @@ def pair_line_valid(line: Column) -> Column:
 
 
 def _line_validity(lines: DataFrame, valid: Column) -> DataFrame:
-    """One row per distinct line: file_id, line_no, copies, valid.
-
-    The aggregation is keyed by line, the key the landing readers already
-    partition on, and validity is only read after it, so parsing runs after
-    the line shuffle on every core and no predicate drags it into the scan.
-    """
-    flagged = lines.select("file_id", "line_no", valid.alias("valid"))
-    return flagged.groupBy("file_id", "line_no").agg(F.count(F.lit(1)).alias("copies"), F.bool_or("valid").alias("valid"))
+    """Every row with ``file_id``, ``valid`` and ``copies``, the rows that its line has; no row is shuffled."""
+    return with_copies(lines.select("file_id", "line_no", "line")).select("file_id", "copies", valid.alias("valid"))
 
 
 def number_line_validity(number_lines: DataFrame) -> DataFrame:
@@ -41,10 +36,9 @@ def pair_line_validity(pair_lines: DataFrame) -> DataFrame:
 def count_valid_lines(spark, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Exactly two rows: kind ('numbers', 'pairs') and its distinct valid lines."""
 
-    def count(lines: DataFrame, kind: str) -> DataFrame:
-        return lines.agg(F.count_if(F.col("valid")).cast("bigint").alias("valid_lines")).select(
-            F.lit(kind).alias("kind"), "valid_lines"
-        )
+    def count(rows: DataFrame, kind: str) -> DataFrame:
+        valid = aggregate_once(rows, [], valid_lines=F.count_if("valid"))
+        return valid.select(F.lit(kind).alias("kind"), F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))
 
     return count(number_line_validity(number_lines), NUMBERS).unionByName(count(pair_line_validity(pair_lines), PAIRS))
 
@@ -52,16 +46,17 @@ def count_valid_lines(spark, number_lines: DataFrame, pair_lines: DataFrame) ->
 def validation_report(objects: DataFrame, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Per uploaded file: lines, valid_lines, invalid_lines and extra_rows.
 
-    Each table is first collapsed per line (counting copies), then per file
-    with map-side combining; a hot file never lands in one task.  Files
+    Rows are counted where they are read, by file and number of copies, so a
+    task holds a few sums for each file and never the lines themselves.  Files
     without rows get zeros.
     """
 
-    def per_file(validity: DataFrame) -> DataFrame:
-        return validity.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("valid")).alias("valid_lines"),
-            F.sum("copies").alias("rows"),
+    def per_file(rows: DataFrame) -> DataFrame:
+        parts = rows.groupBy("file_id", "copies").agg(F.count(F.lit(1)).alias("rows"), F.count_if("valid").alias("valid_rows"))
+        return parts.groupBy("file_id").agg(
+            F.sum(F.expr("rows div copies")).alias("lines"),
+            F.sum(F.expr("valid_rows div copies")).alias("valid_lines"),
+            F.sum("rows").alias("rows"),
         )
 
     files = per_file(number_line_validity(number_lines)).unionByName(per_file(pair_line_validity(pair_lines)))

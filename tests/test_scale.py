@@ -31,6 +31,13 @@ def shuffled_by_line(df):
     return any("line_no#" in part.split(")")[0] for part in df._jdf.queryExecution().toString().split("hashpartitioning(")[1:])
 
 
+def test_validation_report_moves_no_lines(objects, lines):
+    report = reports.validation_report(objects, lines.limit(0), lines)
+    assert not shuffled_by_line(report)
+    # seven lines have two rows, three of them a third
+    assert sorted(map(tuple, report.collect())) == [(f, "pairs", 20, 16, 4, 0 if f else 10) for f in range(30)]
+
+
 def test_first_lines_take_one_scan_for_all_objects(spark, tmp_path):
     (tmp_path / "b").mkdir()
     names = [("b", f"o{i}") for i in range(40)]
