@@ -38,6 +38,12 @@ def test_validation_report_moves_no_lines(objects, lines):
     assert sorted(map(tuple, report.collect())) == [(f, "pairs", 20, 16, 4, 0 if f else 10) for f in range(30)]
 
 
+def test_valid_lines_are_counted_where_they_are_read(spark, lines):
+    counts = reports.count_valid_lines(spark, lines.limit(0), lines)
+    assert not shuffled_by_line(counts)
+    assert sorted(map(tuple, counts.collect())) == [("numbers", 0), ("pairs", 480)]
+
+
 def test_first_lines_take_one_scan_for_all_objects(spark, tmp_path):
     (tmp_path / "b").mkdir()
     names = [("b", f"o{i}") for i in range(40)]
