@@ -44,6 +44,19 @@ def test_valid_lines_are_counted_where_they_are_read(spark, lines):
     assert sorted(map(tuple, counts.collect())) == [("numbers", 0), ("pairs", 480)]
 
 
+def test_lines_travel_to_their_file_as_compressed_blocks(spark, out_dir):
+    rows = spark.range(40_000).selectExpr("id % 3 AS file_id", "id AS line_no", "concat(id % 100, ' ', hash(id) % 10000) AS line").coalesce(2)
+    blocks = _blocks(rows, 6, ("file_id", "line_no")).selectExpr("count(*)", "sum(octet_length(block))").first()
+    text = rows.selectExpr("sum(octet_length(line) + 1)").first()[0]
+    assert blocks[0] <= 6 * 6 and blocks[1] < 0.7 * text
+    for n in (40_000, 6):
+        some = rows.where(f"line_no < {n}").repartition(4)
+        write_in_k_files(spark, some, f"{out_dir}/{n}", 6)
+        sizes = [os.path.getsize(f"{out_dir}/{n}/{name}") for name in os.listdir(f"{out_dir}/{n}") if name.startswith("part-")]
+        assert len(sizes) == 6 and min(sizes) > 0
+        assert sorted(r.value for r in spark.read.text(f"{out_dir}/{n}").collect()) == sorted(r.line for r in some.collect())
+
+
 def test_first_lines_take_one_scan_for_all_objects(spark, tmp_path):
     (tmp_path / "b").mkdir()
     names = [("b", f"o{i}") for i in range(40)]
