@@ -44,6 +44,19 @@ def test_valid_lines_are_counted_where_they_are_read(spark, lines):
     assert sorted(map(tuple, counts.collect())) == [("numbers", 0), ("pairs", 480)]
 
 
+def test_means_per_file_write_few_files(spark, out_dir, objects, lines):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.openCostInBytes", "134217728")  # a task for each stored file
+    try:
+        run = jobs.mean_job_per_file(spark, objects, lines, f"{out_dir}/means", T0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    parts = [name for folder, _, names in os.walk(run.path) if "file_id=" in folder for name in names if name.startswith("part-")]
+    assert 30 <= len(parts) < 30 + 8
+    assert run.rows.count() == 480
+
+
 def test_lines_travel_to_their_file_as_compressed_blocks(spark, out_dir):
     rows = spark.range(40_000).selectExpr("id % 3 AS file_id", "id AS line_no", "concat(id % 100, ' ', hash(id) % 10000) AS line").coalesce(2)
     blocks = _blocks(rows, 6, ("file_id", "line_no")).selectExpr("count(*)", "sum(octet_length(block))").first()
