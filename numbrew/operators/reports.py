@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
-from numbrew.operators.copies import aggregate_once, with_copies
+from numbrew.functions.parsing import pair_line_valid, unsigned_value
+from numbrew.operators.copies import marked_lines, with_copies
 from numbrew.operators.numbers import flag_primes, valid_numbers
 from numbrew.operators.pairs import parse_pair_lines
 from numbrew.sources.landing import NUMBERS, PAIRS
@@ -16,10 +16,6 @@ def number_line_valid(line: Column) -> Column:
     return unsigned_value(line).isNotNull()
 
 
-def pair_line_valid(line: Column) -> Column:
-    return pair_valid(*pair_key_value(line))
-
-
 def _line_validity(lines: DataFrame, valid: Column) -> DataFrame:
     """Every row with ``file_id``, ``valid`` and ``copies``, the rows that its line has; no row is shuffled."""
     return with_copies(lines.select("file_id", "line_no", "line")).select("file_id", "copies", valid.alias("valid"))
@@ -36,11 +32,12 @@ def pair_line_validity(pair_lines: DataFrame) -> DataFrame:
 def count_valid_lines(spark, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:
     """Exactly two rows: kind ('numbers', 'pairs') and its distinct valid lines."""
 
-    def count(rows: DataFrame, kind: str) -> DataFrame:
-        valid = aggregate_once(rows, [], valid_lines=F.count_if("valid"))
-        return valid.select(F.lit(kind).alias("kind"), F.coalesce("valid_lines", F.lit(0)).cast("bigint").alias("valid_lines"))
+    def count(valid: DataFrame, kind: str) -> DataFrame:
+        total = F.coalesce(F.sum(F.bit_count("seen")), F.lit(0)).cast("bigint")
+        return marked_lines(valid).agg(total.alias("valid_lines")).select(F.lit(kind).alias("kind"), "valid_lines")
 
-    return count(number_line_validity(number_lines), NUMBERS).unionByName(count(pair_line_validity(pair_lines), PAIRS))
+    numbers, pairs = number_lines.where(number_line_valid(F.col("line"))), pair_lines.where(pair_line_valid(F.col("line")))
+    return count(numbers, NUMBERS).unionByName(count(pairs, PAIRS))
 
 
 def validation_report(objects: DataFrame, number_lines: DataFrame, pair_lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from numbrew.functions.parsing import pair_key_value, pair_valid, split_fields, unsigned_value
+from numbrew.functions.parsing import pair_key_value, pair_line_valid, pair_valid, split_fields, unsigned_value, valid_key_value
 
 NUMBER_CASES = [
     ("7", 7),
@@ -78,6 +78,13 @@ def test_pair_key_value(spark):
     assert got == [want for _, want in PAIR_CASES]
 
 
+def test_valid_pair_lines_are_told_before_parsing(spark):
+    df = spark.createDataFrame([(s,) for s, _ in PAIR_CASES], "line string")
+    k, v = valid_key_value(F.col("line"))
+    rows = df.select(pair_line_valid(F.col("line")).alias("ok"), k.alias("k"), v.alias("v")).collect()
+    assert [(r["k"], r["v"]) if r["ok"] else None for r in rows] == [want for _, want in PAIR_CASES]
+
+
 def test_split_fields_keeps_empty(spark):
     df = spark.createDataFrame([("",), ("1  2",), (" 1 2 ",), ("1\t2",)], "line string")
     got = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]

@@ -44,6 +44,13 @@ def test_valid_lines_are_counted_where_they_are_read(spark, lines):
     assert sorted(map(tuple, counts.collect())) == [("numbers", 0), ("pairs", 480)]
 
 
+def test_valid_lines_are_counted_without_a_table_of_copies(spark, lines):
+    counts = reports.count_valid_lines(spark, lines.where("file_id < 3"), lines)
+    assert "Join" not in counts._jdf.queryExecution().toString()
+    # every line is a pair or "x", so no number line is valid
+    assert sorted(map(tuple, counts.collect())) == [("numbers", 0), ("pairs", 480)]
+
+
 def test_means_per_file_write_few_files(spark, out_dir, objects, lines):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark.conf.set("spark.sql.files.openCostInBytes", "134217728")  # a task for each stored file
