@@ -9,7 +9,7 @@ Every line seen is remembered for good, so a copy of any age is recognised and a
 line may arrive however late.  A line takes one bit: each batch writes the places
 of its lines, 64 to an integer, and joins only these integers with the earlier
 ones.  What comes out is a table of the lines that were delivered before; all
-others stay in the tasks that read them.
+others stay in the tasks that read them.  Counts of lines need nothing but the bits.
 
 Outputs written from ``foreachBatch`` go to one folder per batch id with
 overwrite, so replaying a batch after a failure rewrites the same folder:
@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numbrew.functions.exact import exact_mean
-from numbrew.functions.parsing import pair_key_value, pair_valid, unsigned_value
+from numbrew.functions.parsing import pair_line_valid, unsigned_value, valid_key_value
 from numbrew.functions.primes import is_prime
 from numbrew.operators.aggregates import merge_sum_counts, sum_count_by_key
-from numbrew.operators.copies import repeated_lines
+from numbrew.operators.copies import marked_lines, repeated_lines
 from numbrew.operators.pairs import counted_pairs
 from numbrew.sinks import storage
 from numbrew.sinks.storage import stored
@@ -87,25 +87,35 @@ def _with_state(rows: DataFrame, output: str, batch_id: int) -> DataFrame:
     return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(_batch_dir(output, "state", batch_id - 1)))
 
 
-def new_lines(batch: DataFrame, places: str, batch_id: int, by: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The rows of a batch whose line no earlier batch had, one for each line.
+def _with_earlier(now: DataFrame, places: str, batch_id: int, by: Sequence[str]) -> DataFrame:
+    """``now``, the marked lines of a batch, with those of its lines that earlier batches had as the bits of ``before``.
 
-    ``by`` and ``line_no`` name a line.  The places of all lines are kept under
-    ``places``; every tenth batch writes those of its predecessors again, so few
-    folders are read however long the stream runs.
+    The places of all lines are kept under ``places``; every tenth batch writes
+    those of its predecessors again, so few folders are read however long the
+    stream runs.
     """
-    spark, line, block = batch.sparkSession, [*by, "line_no"], [*by, "first"]
-    place = F.pmod("line_no", F.lit(64))
-    bit = F.expr("shiftleft(1L, CAST(pmod(line_no, 64) AS int))")
-    now = stored(batch.groupBy(*by, (F.col("line_no") - place).alias("first")).agg(F.bit_or(bit).alias("seen")), "places")
+    block = [*by, "first"]
+    seen = now.select(*block, "seen")
     folders = [_batch_dir(places, "lines", i) for i in range(max(0, batch_id - 1) // MERGED * MERGED, batch_id)]
-    past = spark.read.schema(now.schema).parquet(*folders) if folders else now.limit(0)
-    kept = now if batch_id % MERGED else past.unionByName(now).groupBy(*block).agg(F.bit_or("seen").alias("seen"))
+    past = now.sparkSession.read.schema(seen.schema).parquet(*folders) if folders else seen.limit(0)
+    kept = seen if batch_id % MERGED else past.unionByName(seen).groupBy(*block).agg(F.bit_or("seen").alias("seen"))
     kept.write.mode("overwrite").parquet(_batch_dir(places, "lines", batch_id))
+    past = past.groupBy(*block).agg(F.bit_or("seen").alias("before"))
+    return now.join(past, block, "left").withColumn("before", F.coalesce("before", F.lit(0).cast("long")))
+
+
+def new_lines(batch: DataFrame, places: str, batch_id: int, by: Sequence[str] = ("file_id",)) -> DataFrame:
+    """The rows of a batch whose line no earlier batch had, one for each line.
 
-    both = now.join(past.withColumnRenamed("seen", "before"), block).select(*block, F.expr("seen & before").alias("seen")).where("seen <> 0")
-    old = both.select(*block, F.explode(F.expr("filter(sequence(0, 63), i -> getbit(seen, i) = 1)")).alias("place"))
-    old = stored(old.select(*by, (F.col("first") + F.col("place")).alias("line_no")).distinct(), "old-lines")
+    ``by`` and ``line_no`` name a line.  A batch without copies passes as it is.
+    """
+    line = [*by, "line_no"]
+    now = stored(marked_lines(batch, by), "places")
+    both = _with_earlier(now, places, batch_id, by).withColumn("seen", F.expr("seen & before")).where("seen <> 0")
+    old = both.select(*by, "first", F.explode(F.expr("filter(sequence(0, 63), i -> getbit(seen, i) = 1)")).alias("place"))
+    old = stored(old.select(*by, (F.col("first") + F.col("place")).alias("line_no")), "old-lines")
+    if now.where("rows > bit_count(seen)").isEmpty():
+        return batch if old.isEmpty() else batch.join(old, line, "left_anti")
     repeated = stored(repeated_lines(batch, by).select(*line).join(old, line, "left_anti"), "repeated-lines")
     once = batch.join(old.unionByName(repeated), line, "left_anti")
     return once.unionByName(batch.join(repeated, line, "left_semi").dropDuplicates(line))
@@ -117,11 +127,11 @@ def pair_ingest(spark: SparkSession, run: StreamRun) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, _places(run), batch_id)
-        key, value = pair_key_value(F.col("line"))
-        parsed = lines.select("file_id", "line_no", key.alias("key"), value.alias("value"))
-        parsed.where(pair_valid(F.col("key"), F.col("value"))).write.mode("overwrite").parquet(_batch_dir(run.output, "pairs", batch_id))
-        bad = lines.where(~pair_valid(key, value))
-        bad.write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
+        valid = pair_line_valid(F.col("line"))
+        key, value = valid_key_value(F.col("line"))
+        parsed = lines.where(valid).select("file_id", "line_no", key.alias("key"), value.alias("value"))
+        parsed.write.mode("overwrite").parquet(_batch_dir(run.output, "pairs", batch_id))
+        lines.where(~valid).write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
 
     _run_batches(spark, run, write_batch)
 
@@ -150,7 +160,7 @@ def mean_stream(spark: SparkSession, run: StreamRun) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         lines = new_lines(batch, _places(run), batch_id)
-        bad = lines.where(~pair_valid(*pair_key_value(F.col("line"))))
+        bad = lines.where(~pair_line_valid(F.col("line")))
         bad.write.mode("overwrite").parquet(_batch_dir(run.output, "quarantine", batch_id))
         sums = sum_count_by_key(counted_pairs(lines.withColumn("copies", F.lit(1))))
         merge_sum_counts(_with_state(sums, run.output, batch_id)).write.mode("overwrite").parquet(_batch_dir(run.output, "state", batch_id))
@@ -184,7 +194,7 @@ def validation_count_stream(spark: SparkSession, numbers: StreamRun, pairs_sourc
         F.lit(NUMBERS).alias("kind"), "file_id", "line_no", unsigned_value(F.col("line")).isNotNull().alias("valid")
     )
     prs = read_line_stream(spark, pairs_source, numbers.max_files_per_trigger).select(
-        F.lit(PAIRS).alias("kind"), "file_id", "line_no", pair_valid(*pair_key_value(F.col("line"))).alias("valid")
+        F.lit(PAIRS).alias("kind"), "file_id", "line_no", pair_line_valid(F.col("line")).alias("valid")
     )
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
