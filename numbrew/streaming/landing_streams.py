@@ -198,9 +198,11 @@ def validation_count_stream(spark: SparkSession, numbers: StreamRun, pairs_sourc
     )
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
-        lines = new_lines(batch, _places(numbers), batch_id, by=("kind", "file_id"))
-        counts = lines.groupBy("file_id", "kind").agg(
-            F.count_if(F.col("valid")).alias("valid_lines"), F.count_if(~F.col("valid")).alias("invalid_lines")
+        by = ("kind", "file_id")
+        now = stored(marked_lines(batch, by, valid=F.col("valid")), "places")
+        new = _with_earlier(now, _places(numbers), batch_id, by)
+        counts = new.groupBy("file_id", "kind").agg(
+            F.sum(F.expr("bit_count(valid & ~before)")).alias("valid_lines"), F.sum(F.expr("bit_count(seen & ~valid & ~before)")).alias("invalid_lines")
         )
         counts = _with_state(counts, numbers.output, batch_id).groupBy("file_id", "kind").agg(
             F.sum("valid_lines").alias("valid_lines"), F.sum("invalid_lines").alias("invalid_lines")

@@ -136,3 +136,11 @@ def test_batch_without_copies_is_not_joined(spark, out_dir, lines):
     assert "Join" not in S.new_lines(once, f"{out_dir}/places", 0)._jdf.queryExecution().toString()
     again = S.new_lines(lines.unionByName(lines.selectExpr("file_id + 20 AS file_id", "line_no", "line", "loaded_at")), f"{out_dir}/places", 1)
     assert sorted((r.file_id, r.line_no) for r in again.collect()) == [(f, n) for f in range(30, 50) for n in range(1, 21)]
+
+
+def test_validation_counts_need_only_the_places_of_lines(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(S, "new_lines", None)
+    run = stream_run(spark, out_dir, 2)
+    S.validation_count_stream(spark, run, run.source)
+    got = S.latest_batch(spark, f"{run.output}/state").select("file_id", "kind", "valid_lines", "invalid_lines").collect()
+    assert sorted(map(tuple, got)) == [(f, *c) for f in range(2) for c in (("numbers", 0, 140), ("pairs", 138, 2))]
