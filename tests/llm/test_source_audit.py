@@ -3,8 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from numbrew.llm import source_audit as audit
 from numbrew.llm.transducer import build, ordinals
@@ -26,6 +28,18 @@ def test_transducer_shares_endings():
     assert len(np.unique(arcs["key"] >> 8)) == 9
 
 
+def test_each_term_is_looked_up_once_for_all_sources(monkeypatch):
+    looked_up = []
+    monkeypatch.setattr(audit, "ordinals", lambda arcs, terms: looked_up.extend(terms) or ordinals(arcs, terms))
+    known = SimpleNamespace(value={"en": [(0, build([b"a", b"b"]).tobytes())]})
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "source": list(s), "text": [" B a", "a-c", ""]}) for s in ("123", "134")]
+    counts = pa.Table.from_batches(audit._recount(known)(iter(batches))).to_pylist()
+    assert sorted(looked_up) == [b"a", b"b", b"c"]
+    assert sorted((r["source"], r["term"], r["count"]) for r in counts) == [("1", "a", 2), ("1", "b", 2), ("2", "a", 1), ("3", "a", 1)]
+    nothing = pa.RecordBatch.from_pydict({"lang": ["en"], "source": ["1"], "text": [""]})
+    assert sum(len(b) for b in audit._recount(known)(iter([nothing, nothing[:0]]))) == 0
+
+
 def plain(rows, least_docs):
     docs, counts, groups = defaultdict(Counter), defaultdict(Counter), set()
     for _, text, lang, source in rows:
